@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_date, utc_date_from_millis
@@ -32,14 +32,18 @@ FIRST_LOAD_DAYS = 90
 
 
 def resume_date(
-    spark: SparkSession, bronze: DataFrame | None, as_of: str, first_load_days: int = FIRST_LOAD_DAYS
+    spark: SparkSession,
+    bronze: DataFrame | None,
+    as_of: str | Column,
+    first_load_days: int = FIRST_LOAD_DAYS,
 ) -> DataFrame:
     """One row: ``since_date``, the date the next load re-reads from, as ``yyyy-MM-dd``.
 
     It is the UTC date of the newest non-null ``called_at`` minus one day; with no
     bronze table (None) or no stored call it is ``as_of`` minus ``first_load_days``.
     """
-    fallback = F.date_sub(F.to_date(F.lit(as_of)), first_load_days)
+    base = F.to_date(F.lit(as_of)) if isinstance(as_of, str) else as_of
+    fallback = F.date_sub(base, first_load_days)
     if bronze is None:
         return spark.range(1).select(F.date_format(fallback, "yyyy-MM-dd").alias("since_date"))
     newest = F.max("called_at")

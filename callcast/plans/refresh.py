@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.clean import clean_calls
@@ -84,7 +84,7 @@ def refresh_tables(
     spark: SparkSession,
     bronze_dir: str,
     workspace: Workspace,
-    as_of: str,
+    as_of: str | Column,
     days: int = 7,
     bronze_glob: str | None = None,
 ) -> RefreshResult:
@@ -105,7 +105,7 @@ def refresh_tables(
 
 
 def daily_refresh_job(
-    pages: DataFrame, workspace: Workspace, as_of: str, days: int = 7
+    pages: DataFrame, workspace: Workspace, as_of: str | Column, days: int = 7
 ) -> RefreshResult:
     """Append the loads in ``pages`` to bronze, then refresh silver, gold and the forecast."""
     spark = pages.sparkSession
@@ -115,7 +115,7 @@ def daily_refresh_job(
     return result
 
 
-def row_counts(bronze: DataFrame, as_of: str) -> DataFrame:
+def row_counts(bronze: DataFrame, as_of: str | Column) -> DataFrame:
     """Rows held at each stage: bronze, silver, sparse gold and dense gold."""
     silver = clean_calls(bronze)
     stages = [

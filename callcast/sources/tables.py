@@ -104,16 +104,22 @@ def overwrite_table(df: DataFrame, path: str) -> WriteReport:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and job tables (``spark.checkpoint.dir``)."""
-    folder = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder for checkpoints and job tables.
+
+    This is ``spark.checkpoint.dir`` as the session sets it. A session without it
+    gets a folder under the warehouse directory (the cluster's managed-table
+    storage), which then also becomes the checkpoint folder.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    folder = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; jobs that write tables need a shared folder"
-            )
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = f"{warehouse.rstrip('/')}/_callcast"
+    sc.setCheckpointDir(folder)
+    return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
