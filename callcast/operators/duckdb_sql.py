@@ -440,3 +440,13 @@ BOUNDARY_TOTALS_SQL = f"""WITH {_DASH}, shapes AS ({REPROJECT_BOUNDARIES_SQL})
 SELECT 'District ' || substr(s.District, 2, 1) AS District, s.objectid, w.incidents, w.high_priority_cells, s.geometry
 FROM shapes s JOIN last_week w ON w.District = 'District ' || substr(s.District, 2, 1)
 WHERE s.District IS NOT NULL"""
+
+# The streamed jobs end with the same rows as their batch forms.
+STREAM_CLEAN_SQL = CLEAN_CALLS_SQL
+
+STREAM_INGEST_PAGES_SQL = INCREMENTAL_INGEST_SQL
+
+UNION_BATCHES_SQL = f"""
+WITH feats AS ({_records(f"({_READABLE})", "page_id, f")})
+SELECT page_id, {_RECORD_COLUMNS}, json_extract_string(f, '$.attributes.source_note') AS source_note
+FROM feats"""
