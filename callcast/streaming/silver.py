@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.clean import clean_calls
@@ -27,16 +28,35 @@ class StreamReport:
     batches: int
 
 
+OUTPUT_METRIC = "rows_out"
+
+
+def counted(df: DataFrame) -> DataFrame:
+    """``df`` with a per-batch count of its rows reported in the stream's progress."""
+    return df.observe(OUTPUT_METRIC, F.count(F.lit(1)).alias("rows"))
+
+
 def run_until_caught_up(query: StreamingQuery) -> StreamReport:
-    """Wait for an ``availableNow`` query to stop and sum its progress reports."""
+    """Wait for an ``availableNow`` query to stop and sum its progress reports.
+
+    Rows written come from the ``counted`` metric when the plan has one, else from
+    the sink's own count.
+    """
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     progress = [p for p in query.recentProgress if p is not None]
     read = sum(int(p.get("numInputRows", 0) or 0) for p in progress)
-    written = sum(int((p.get("sink") or {}).get("numOutputRows", 0) or 0) for p in progress)
+    written = 0
+    for p in progress:
+        observed = (p.get("observedMetrics") or {}).get(OUTPUT_METRIC)
+        if observed is not None:
+            values = observed.asDict() if hasattr(observed, "asDict") else dict(observed)
+            written += int(values.get("rows", 0) or 0)
+        else:
+            written += max(int((p.get("sink") or {}).get("numOutputRows", 0) or 0), 0)
     batches = sum(1 for p in progress if int(p.get("numInputRows", 0) or 0) > 0)
-    return StreamReport(read, max(written, 0), batches)
+    return StreamReport(read, written, batches)
 
 
 def bronze_stream(spark: SparkSession, bronze_dir: str, file_glob: str | None = None) -> DataFrame:
@@ -60,7 +80,7 @@ def stream_clean(
     since. A run with nothing new appends nothing.
     """
     query = (
-        clean_calls(bronze_stream(spark, bronze_dir, file_glob))
+        counted(clean_calls(bronze_stream(spark, bronze_dir, file_glob)))
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
