@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators import clean, forecast, geo, ingest, reports, series
 from ..sources import boundaries, pages
-from ..sources.tables import append_rows, new_run_folder, read_table
+from ..sources.tables import append_rows, new_run_folder, read_table, stable
 from ..streaming.silver import stream_clean as run_stream_clean
 from . import forecast_sql as sql_forecast
 from .refresh import Workspace, read_silver, refresh_tables as run_refresh
@@ -152,6 +152,16 @@ def row_counts(spark: SparkSession, folder: str, as_of: str | None = None) -> Da
 # ------------------------------------------------------------------- forecasts
 
 
+def stored_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense gold computed once and checkpointed in the shared folder.
+
+    The forecasts read gold several times (line fit, slot terms, spread, horizon);
+    reading a materialized gold, as the daily refresh does with its gold table,
+    keeps bronze to one scan.
+    """
+    return stable(gold_dense(spark, folder))
+
+
 def forecast_horizon(spark: SparkSession, folder: str) -> DataFrame:
     """The forecast end date over dense gold."""
     return forecast.forecast_horizon(gold_dense(spark, folder))
@@ -159,22 +169,22 @@ def forecast_horizon(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_series(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-day hourly forecast of every series of dense gold."""
-    return forecast.forecast_series(gold_dense(spark, folder))
+    return forecast.forecast_series(stored_gold(spark, folder))
 
 
 def forecast_interval(spark: SparkSession, folder: str) -> DataFrame:
     """The forecast with a 90 percent prediction interval."""
-    return forecast.forecast_interval(gold_dense(spark, folder), width=0.9)
+    return forecast.forecast_interval(stored_gold(spark, folder), width=0.9)
 
 
 def forecast_additive(spark: SparkSession, folder: str) -> DataFrame:
     """The forecast of a trend-plus-seasonality model per series."""
-    return forecast.forecast_additive(gold_dense(spark, folder))
+    return forecast.forecast_additive(stored_gold(spark, folder))
 
 
 def forecast_sql(spark: SparkSession, folder: str) -> DataFrame:
     """The forecast called from SQL as a table function over dense gold."""
-    return sql_forecast.forecast_sql(spark, gold_dense(spark, folder))
+    return sql_forecast.forecast_sql(spark, stored_gold(spark, folder))
 
 
 # ------------------------------------------------------------------------ pages

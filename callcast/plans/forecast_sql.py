@@ -13,10 +13,10 @@ horizon that may be a scalar subquery, and a JSON parameter string::
         parameters => '{"global_floor": 0}')
 
 Spark shuffles the table by the partition keys; each partition (one series) is
-fed to one function instance, which fits the series in NumPy when the partition
-ends. The output columns are the group columns, the time column and
-``<value_col>_forecast`` (plus ``_lower`` and ``_upper`` when the parameters ask
-for a ``prediction_interval_width``).
+fed in Arrow batches to one function instance, which fits the series in NumPy
+when the partition ends. The output columns are the group columns, the time
+column and ``<value_col>_forecast`` (plus ``_lower`` and ``_upper`` when it is
+registered for a ``prediction_interval_width``).
 
 The default model (``"model": "linear_weekly"``) computes the same numbers as
 ``forecast_series``; ``"additive"`` uses the trend-plus-seasonality fit.
@@ -30,10 +30,10 @@ import json
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.functions import udtf
-from pyspark.sql.udtf import AnalyzeArgument, AnalyzeResult
+import pyarrow as pa
+from pyspark.sql.functions import arrow_udtf
 
-from ..operators.forecast_models import MODELS, fit_linear_weekly, future_hours, round_half_up
+from ..operators.forecast_models import MODELS, future_hours, round_half_up
 
 FUNCTION_NAME = "forecast_hourly"
 
@@ -65,6 +65,13 @@ def _z(width: float) -> float:
     return (lo + hi) / 2.0
 
 
+def _scalar(value):
+    """An argument of an Arrow table function arrives as a one-value array."""
+    if isinstance(value, (pa.Array, pa.ChunkedArray)):
+        return value[0].as_py() if len(value) else None
+    return value
+
+
 def _to_epoch_hours(value) -> float:
     if isinstance(value, dt.datetime):
         if value.tzinfo is None:
@@ -76,86 +83,99 @@ def _to_epoch_hours(value) -> float:
     raise TypeError(f"horizon must be a date or timestamp, not {type(value).__name__}")
 
 
-class ForecastHourly:
-    """Table function: one series per partition in, its future hours out."""
-
-    @staticmethod
-    def analyze(
-        input: AnalyzeArgument,
-        horizon: AnalyzeArgument,
-        time_col: AnalyzeArgument,
-        value_col: AnalyzeArgument,
-        group_col: AnalyzeArgument,
-        parameters: AnalyzeArgument | None = None,
-    ) -> AnalyzeResult:
-        table: T.StructType = input.dataType
-        groups = list(group_col.value or [])
-        params = json.loads(parameters.value) if parameters is not None and parameters.value else {}
-        name = f"{value_col.value}_forecast"
-        fields = [table[g] for g in groups] + [
-            T.StructField(time_col.value, T.TimestampType()),
-            T.StructField(name, T.DoubleType()),
-        ]
-        if params.get("prediction_interval_width") is not None:
-            fields += [T.StructField(f"{name}_lower", T.DoubleType()), T.StructField(f"{name}_upper", T.DoubleType())]
-        return AnalyzeResult(schema=T.StructType(fields))
-
-    def __init__(self) -> None:
-        self.t: list[float] = []
-        self.y: list[float] = []
-        self.group: tuple | None = None
-        self.args: tuple | None = None
-
-    def eval(self, input, horizon, time_col, value_col, group_col, parameters=None):
-        if self.args is None:
-            self.args = (horizon, time_col, value_col, list(group_col), parameters)
-            self.group = tuple(input[g] for g in group_col)
-        ts = input[time_col]
-        val = input[value_col]
-        if ts is not None and val is not None:
-            self.t.append(_to_epoch_hours(ts))
-            self.y.append(float(val))
-        return iter(())
-
-    def terminate(self):
-        if self.args is None or not self.t:
-            return
-        horizon, _, _, _, parameters = self.args
-        params = json.loads(parameters) if parameters else {}
-        floor = params.get("global_floor")
-        width = params.get("prediction_interval_width")
-        model = params.get("model", "linear_weekly")
-        t = np.asarray(self.t)
-        y = np.asarray(self.y)
-        tf = future_hours(float(t.max()), _to_epoch_hours(horizon))
-        if not len(tf):
-            return
-        raw = MODELS[model](t, y)(tf)
-        spread = None
-        if width is not None:
-            fitted = fit_linear_weekly(t, y)(t) if model == "linear_weekly" else MODELS[model](t, y)(t)
-            resid = y - fitted
-            spread = float(np.std(resid, ddof=1)) if len(resid) > 1 else None
-
-        def finish(v: float) -> float:
-            return round_half_up(max(v, float(floor)) if floor is not None else v, 2)
-
-        for hour, value in zip(tf, raw):
-            ts = dt.datetime.fromtimestamp(hour * 3600.0, tz=dt.timezone.utc)
-            point = finish(float(value))
-            row = (*self.group, ts, point)
-            if width is not None:
+def _micros(column: pa.Array) -> np.ndarray:
+    """Epoch microseconds of an Arrow timestamp column, whatever its unit and zone."""
+    return column.cast(pa.timestamp("us")).cast(pa.int64()).to_numpy(zero_copy_only=False)
+
+
+def _handler(groups: list[str], hour: str, out_name: str, interval: bool):
+    """The table-function class for one output layout."""
+
+    class ForecastHourly:
+        """One series per partition in (in Arrow batches), its future hours out."""
+
+        def __init__(self) -> None:
+            self.t: list[np.ndarray] = []
+            self.y: list[np.ndarray] = []
+            self.group: list | None = None
+            self.args: tuple | None = None
+
+        def eval(self, input, horizon, time_col, value_col, group_col, parameters=None):
+            if self.args is None:
+                self.args = (_scalar(horizon), _scalar(time_col), _scalar(value_col), _scalar(parameters))
+                names = _scalar(group_col) or groups
+                self.group = [input.column(g)[0].as_py() for g in names]
+            _, tcol, vcol, _ = self.args
+            ts = input.column(tcol)
+            vals = input.column(vcol)
+            keep = np.logical_and(~np.asarray(ts.is_null()), ~np.asarray(vals.is_null()))
+            self.t.append(_micros(ts)[keep] / 3.6e9)
+            self.y.append(vals.cast(pa.float64()).to_numpy(zero_copy_only=False)[keep])
+            return iter(())
+
+        def terminate(self):
+            if self.args is None:
+                return
+            t = np.concatenate(self.t) if self.t else np.array([])
+            y = np.concatenate(self.y) if self.y else np.array([])
+            if not len(t):
+                return
+            horizon, _, _, parameters = self.args
+            params = json.loads(parameters) if parameters else {}
+            floor = params.get("global_floor")
+            width = params.get("prediction_interval_width")
+            model = params.get("model", "linear_weekly")
+            tf = future_hours(float(t.max()), _to_epoch_hours(horizon))
+            if not len(tf):
+                return
+            fit = MODELS[model](t, y)
+            raw = fit(tf)
+
+            def finish(v: float) -> float:
+                return round_half_up(max(v, float(floor)) if floor is not None else v, 2)
+
+            point = [finish(float(v)) for v in raw]
+            cols = {g: [v] * len(tf) for g, v in zip(groups, self.group)}
+            cols[hour] = pa.array((tf * 3.6e9).astype(np.int64), type=pa.timestamp("us", tz="UTC"))
+            cols[out_name] = point
+            if interval:
+                resid = y - fit(t)
+                spread = float(np.std(resid, ddof=1)) if len(resid) > 1 else None
+                z = _z(float(width if width is not None else 0.9))
                 if spread is None:
-                    row += (point, point)
+                    cols[f"{out_name}_lower"] = point
+                    cols[f"{out_name}_upper"] = point
                 else:
-                    z = _z(float(width))
-                    row += (finish(float(value) - z * spread), finish(float(value) + z * spread))
-            yield row
+                    cols[f"{out_name}_lower"] = [finish(float(v) - z * spread) for v in raw]
+                    cols[f"{out_name}_upper"] = [finish(float(v) + z * spread) for v in raw]
+            yield pa.table(cols)
 
+    return ForecastHourly
 
-def register_forecast_function(spark: SparkSession, name: str = FUNCTION_NAME) -> None:
-    """Register the forecast table function under ``name`` for SQL."""
-    spark.udtf.register(name, udtf(ForecastHourly))
+
+def register_forecast_function(
+    spark: SparkSession,
+    name: str = FUNCTION_NAME,
+    groups: tuple[str, ...] = ("council_district", "priority"),
+    hour: str = "called_at_hour",
+    value: str = "call_count",
+    interval: bool = False,
+) -> None:
+    """Register the forecast table function under ``name`` for SQL.
+
+    The output layout is fixed here: the ``groups`` columns as text, ``hour`` and
+    ``<value>_forecast`` (plus ``_lower`` and ``_upper`` with ``interval``). The
+    function is Arrow-native: each series arrives in column batches.
+    """
+    out_name = f"{value}_forecast"
+    fields = [T.StructField(g, T.StringType()) for g in groups] + [
+        T.StructField(hour, T.TimestampType()),
+        T.StructField(out_name, T.DoubleType()),
+    ]
+    if interval:
+        fields += [T.StructField(f"{out_name}_lower", T.DoubleType()), T.StructField(f"{out_name}_upper", T.DoubleType())]
+    handler = _handler(list(groups), hour, out_name, interval)
+    spark.udtf.register(name, arrow_udtf(handler, returnType=T.StructType(fields)))
 
 
 def forecast_sql(
@@ -166,7 +186,8 @@ def forecast_sql(
     view: str = "forecast_input_gold",
 ) -> DataFrame:
     """Run ``FORECAST_QUERY`` over ``gold`` (registered as a temporary view)."""
-    register_forecast_function(spark)
+    params_dict = {"global_floor": 0} if parameters is None else parameters
+    register_forecast_function(spark, interval=params_dict.get("prediction_interval_width") is not None)
     gold.createOrReplaceTempView(view)
-    params = json.dumps({"global_floor": 0} if parameters is None else parameters)
+    params = json.dumps(params_dict)
     return spark.sql(FORECAST_QUERY.format(gold_view=view, function=FUNCTION_NAME, days=int(days), parameters=params))
