@@ -217,3 +217,45 @@ def forecast_additive(
     )
     fitted = prepared.groupBy(*keys).applyInPandas(_fit_group(model, keys, hour, value, name), schema)
     return fitted.select(*keys, hour, _rounded(F.col(name), floor).alias(name))
+
+
+def forecast_accuracy(
+    gold: DataFrame,
+    holdout_days: int = 7,
+    keys: Sequence[str] = SERIES_KEYS,
+    hour: str = HOUR_COLUMN,
+    value: str = COUNT_COLUMN,
+) -> DataFrame:
+    """Backtest both models: fit on gold before the last ``holdout_days`` days, score on them.
+
+    The held-out hours are the last ``holdout_days * 24`` hours of the global range.
+    Each model forecasts far enough to cover them; forecasts and actuals are joined
+    on key and hour. One row per series and model: the hours scored, the mean
+    absolute error, and the actual and forecast totals over those hours.
+    """
+    keys = list(keys)
+    latest = gold.select(F.max(hour)).scalar()
+    cut = F.timestamp_seconds(F.unix_seconds(latest) - (holdout_days * 24 - 1) * SECONDS_PER_HOUR)
+    train = gold.where(F.col(hour) < cut)
+    test = gold.where(F.col(hour) >= cut).select(*keys, hour, F.col(value).cast("double").alias("_actual"))
+    name = f"{value}_forecast"
+    days = holdout_days + 1
+    models = {
+        "linear_weekly": forecast_series(train, days, 0.0, keys, hour, value),
+        "additive": forecast_additive(train, days, 0.0, keys, hour, value),
+    }
+    scored = None
+    for model, fc in models.items():
+        rows = (
+            test.join(fc.select(*keys, hour, F.col(name).alias("_forecast")), [*keys, hour])
+            .groupBy(*keys)
+            .agg(
+                F.count(F.lit(1)).alias("hours"),
+                F.avg(F.abs(F.col("_forecast") - F.col("_actual"))).alias("mae"),
+                F.sum("_actual").alias("actual_total"),
+                F.sum("_forecast").alias("forecast_total"),
+            )
+            .select(*keys, F.lit(model).alias("model"), "hours", "mae", "actual_total", "forecast_total")
+        )
+        scored = rows if scored is None else scored.unionByName(rows)
+    return scored

@@ -182,6 +182,11 @@ def forecast_additive(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_additive(stored_gold(spark, folder))
 
 
+def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of both forecast models over the last week of dense gold."""
+    return forecast.forecast_accuracy(stored_gold(spark, folder))
+
+
 def forecast_sql(spark: SparkSession, folder: str) -> DataFrame:
     """The forecast called from SQL as a table function over dense gold."""
     return sql_forecast.forecast_sql(spark, stored_gold(spark, folder))

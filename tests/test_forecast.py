@@ -89,3 +89,16 @@ def test_sql_table_function_agrees_with_the_dataframe_forecast(spark, gold):
     assert max(abs(native[k] - called[k]) for k in native) <= 0.0100001
     with_interval = forecast_sql(spark, gold, parameters={"global_floor": 0, "prediction_interval_width": 0.9})
     assert "call_count_forecast_upper" in with_interval.columns
+
+
+def test_backtest_scores_both_models_on_the_held_out_week(spark, gold):
+    from callcast.operators.forecast import forecast_accuracy
+
+    rows = forecast_accuracy(gold, holdout_days=7).collect()
+    assert sorted((r.council_district, r.model) for r in rows) == [
+        ("D1", "additive"), ("D1", "linear_weekly"), ("D2", "additive"), ("D2", "linear_weekly")]
+    assert all(r.hours == 24 * 7 for r in rows)
+    assert all(r.mae < 1.0 for r in rows)
+    held_out = gold.where(F.col("called_at_hour") >= START + dt.timedelta(hours=HOURS - 168))
+    d1_total = held_out.where("council_district = 'D1'").agg(F.sum("call_count")).first()[0]
+    assert all(r.actual_total == d1_total for r in rows if r.council_district == "D1")
