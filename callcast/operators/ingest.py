@@ -8,8 +8,8 @@ stored value of an incident id wins:
 2. records whose incident id is already stored are dropped (a left anti join on
    the id column only, so bronze contributes one narrow column to the shuffle);
 3. among the remaining loads, the earliest load that carries an id wins; all of
-   its distinct records for that id are kept. This is a window partitioned by
-   incident id, which reuses the anti join's partitioning;
+   its distinct records for that id are kept. The earliest load per id is an
+   aggregate joined back, so a hot id is combined map-side, not gathered;
 4. each kept record is stamped with its load's day (load date plus one day).
 
 The result is computed once, checkpointed in the shared folder (its plan reads
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_date, utc_date_from_millis
@@ -76,23 +76,32 @@ def dedupe_records(scan: DataFrame) -> DataFrame:
 
 
 def new_records(scan: DataFrame, bronze: DataFrame | None) -> DataFrame:
-    """Records whose incident id (exact text) is not stored in ``bronze``; repeats stay."""
+    """Records whose incident id (exact text) is not stored in ``bronze``; repeats stay.
+
+    Stored ids are made distinct first: that aggregate is partial, so an id stored
+    many times collapses before the shuffle and cannot make one join task hot.
+    """
     if bronze is None:
         return scan
-    return scan.join(bronze.select("incident_id"), "incident_id", "left_anti").select(*scan.columns)
+    stored_ids = bronze.select("incident_id").distinct()
+    return scan.join(stored_ids, "incident_id", "left_anti").select(*scan.columns)
 
 
 def first_load_wins(records: DataFrame, loads: DataFrame) -> DataFrame:
-    """Keep, for each incident id, the records of the earliest load (by start, then pull_id) that has it."""
-    order = F.struct("load_started_at", "pull_id")
-    by_id = Window.partitionBy("incident_id")
-    return (
-        records.join(loads.select("pull_id", "load_started_at", "day"), "pull_id")
-        .withColumn("_order", order)
-        .withColumn("_first", F.min("_order").over(by_id))
-        .where(F.col("_order") == F.col("_first"))
-        .drop("_order", "_first")
+    """Keep, for each incident id, the records of the earliest load (by start, then pull_id) that has it.
+
+    The earliest load per id is a partial-then-final aggregate (one small row per
+    id), joined back on id and load. A hot id therefore never gathers its records
+    in one window partition; adaptive execution can split the join if it is skewed.
+    """
+    stamped = records.join(loads.select("pull_id", "load_started_at", "day"), "pull_id")
+    first = stamped.groupBy("incident_id").agg(F.min(F.struct("load_started_at", "pull_id")).alias("_first"))
+    winners = first.select(
+        "incident_id",
+        F.col("_first.load_started_at").alias("load_started_at"),
+        F.col("_first.pull_id").alias("pull_id"),
     )
+    return stamped.join(winners, ["incident_id", "load_started_at", "pull_id"], "left_semi")
 
 
 def records_to_append(pages: DataFrame, bronze: DataFrame | None, page_size: int = PAGE_SIZE) -> DataFrame:
