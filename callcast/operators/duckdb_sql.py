@@ -13,14 +13,6 @@ text, as Spark does; NumPy rounding is ``round_even``.
 
 from __future__ import annotations
 
-# Every attribute column of a call record other than the two that silver relabels.
-_PASS = (
-    "incident_id, called_at, day, call_code, call_description, category, officer_initiated, "
-    "zip_code, neighborhood, block_address, longitude, latitude, intake_minutes, "
-    "dispatch_minutes, travel_minutes, total_response_minutes"
-)
-
-
 def _silver(bronze: str = "call_records") -> str:
     return f"""
     SELECT incident_id, called_at,
@@ -450,3 +442,20 @@ UNION_BATCHES_SQL = f"""
 WITH feats AS ({_records(f"({_READABLE})", "page_id, f")})
 SELECT page_id, {_RECORD_COLUMNS}, json_extract_string(f, '$.attributes.source_note') AS source_note
 FROM feats"""
+
+# ------------------------------------------------------- tables and labels
+
+TABLE_SCAN_SQL = "SELECT * FROM call_records"
+
+APPEND_ROWS_SQL = "SELECT * FROM call_records"
+
+MATERIALIZE_SQL = GOLD_SPARSE_SQL
+
+GAP_FILL_SQL = f"""WITH {_GOLD}
+SELECT g.council_district, g.priority, g.called_at_hour, coalesce(c.call_count, 0) AS call_count
+FROM grid g LEFT JOIN counts c USING (council_district, priority, called_at_hour)"""
+
+DISPLAY_LABELS_SQL = f"""WITH {_GOLD}
+SELECT 'District ' || right(council_district, 1) AS District, TRY_CAST(right(priority, 1) AS INTEGER) AS Priority,
+       called_at_hour AS Call_Hour, call_count AS Incidents
+FROM sparse"""

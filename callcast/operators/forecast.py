@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 
 from ..functions.numeric import floor_at
 from ..functions.time import EPOCH_HOUR_OF_WEEK, HOURS_PER_WEEK, SECONDS_PER_HOUR, utc_date, utc_midnight
-from ..schemas import COUNT_COLUMN, FORECAST_COLUMN, HOUR_COLUMN, SERIES_KEYS
-from .forecast_models import MODELS, future_hours
+from ..schemas import COUNT_COLUMN, HOUR_COLUMN, SERIES_KEYS
+from .forecast_models import MODELS, future_hours, normal_quantile
 from .series import explode_hours
 
 # Two-sided standard normal quantile for a 90 percent interval.
@@ -149,7 +149,7 @@ def forecast_interval(
     width (1.6448536 for 0.9); floored and rounded like the forecast. When s is
     undefined both bounds equal the forecast.
     """
-    z = Z_90 if width == 0.9 else _normal_quantile(0.5 + width / 2.0)
+    z = Z_90 if width == 0.9 else normal_quantile(0.5 + width / 2.0)
     raw = _raw_forecast(gold, days, keys, hour, value, with_spread=True)
     name = f"{value}_forecast"
     point = _rounded(F.col("_raw"), floor)
@@ -161,20 +161,6 @@ def forecast_interval(
     )
 
 
-def _normal_quantile(p: float) -> float:
-    """Standard normal quantile by bisection on the error function (no SciPy needed)."""
-    import math
-
-    lo, hi = -10.0, 10.0
-    for _ in range(200):
-        mid = (lo + hi) / 2.0
-        if 0.5 * (1.0 + math.erf(mid / math.sqrt(2.0))) < p:
-            lo = mid
-        else:
-            hi = mid
-    return (lo + hi) / 2.0
-
-
 def _fit_group(model: str, keys: list[str], hour: str, value: str, out_name: str):
     fit = MODELS[model]
 

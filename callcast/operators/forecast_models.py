@@ -15,6 +15,7 @@ epoch hours:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -121,6 +122,18 @@ def future_hours(last_hour: float, end_hour: float) -> np.ndarray:
     return np.arange(np.floor(last_hour) + 1.0, np.ceil(end_hour), 1.0)
 
 
+def normal_quantile(p: float) -> float:
+    """Standard normal quantile by bisection on the error function (no SciPy needed)."""
+    lo, hi = -10.0, 10.0
+    for _ in range(200):
+        mid = (lo + hi) / 2.0
+        if 0.5 * (1.0 + math.erf(mid / math.sqrt(2.0))) < p:
+            lo = mid
+        else:
+            hi = mid
+    return (lo + hi) / 2.0
+
+
 def round_half_up(x: float, digits: int = 2) -> float:
     """Round the shortest decimal text of ``x`` half up, as SQL ``round`` on a double does."""
     if not np.isfinite(x):

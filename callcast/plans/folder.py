@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from ..operators import clean, forecast, geo, ingest, reports, series
 from ..sources import boundaries, pages
-from ..sources.tables import append_rows, new_run_folder, read_table, stable
+from ..sources.tables import append_rows as append_table
+from ..sources.tables import new_run_folder, overwrite_table, read_table, stable
 from ..streaming.silver import stream_clean as run_stream_clean
 from . import forecast_sql as sql_forecast
 from .refresh import Workspace, read_silver, refresh_tables as run_refresh
@@ -113,6 +114,13 @@ def grid_product(spark: SparkSession, folder: str) -> DataFrame:
     return series.grid_product(_silver(spark, folder))
 
 
+def gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly counts attached to the full hour grid of observed pairs, zeros included, no date cut."""
+    silver = _silver(spark, folder)
+    counts = series.hourly_counts(silver)
+    return series.gap_fill(series.grid_observed(silver), counts)
+
+
 def gold_sparse(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """Production gold: non-empty hours before ``as_of``."""
     bronze = _bronze(spark, folder)
@@ -149,6 +157,25 @@ def row_counts(spark: SparkSession, folder: str, as_of: str | None = None) -> Da
     return stage_counts(bronze, _date(as_of, stored_as_of(bronze)))
 
 
+def table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored bronze table, read by name from the folder."""
+    return _bronze(spark, folder)
+
+
+def append_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze appended to a new table in a fresh folder (created on first write), read back."""
+    target = f"{new_run_folder(spark, 'append')}/bronze"
+    append_table(_bronze(spark, folder), target)
+    return spark.read.parquet(target)
+
+
+def materialize(spark: SparkSession, folder: str) -> DataFrame:
+    """Production gold written over a table in a fresh folder, read back."""
+    target = f"{new_run_folder(spark, 'materialize')}/gold"
+    overwrite_table(gold_sparse(spark, folder), target)
+    return spark.read.parquet(target)
+
+
 # ------------------------------------------------------------------- forecasts
 
 
@@ -212,7 +239,7 @@ def flatten_features(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Unreadable requests with the reason, written to a quarantine table and read back."""
     out = f"{new_run_folder(spark, 'quarantine')}/quarantine"
-    append_rows(pages.quarantine_pages(_pages(spark, folder)), out, skip_empty=False)
+    append_table(pages.quarantine_pages(_pages(spark, folder)), out, skip_empty=False)
     return spark.read.parquet(out)
 
 
@@ -288,6 +315,11 @@ def forecast_after_actuals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.forecast_after_actuals(read_table(spark, folder, FORECASTS), gold_sparse(spark, folder))
 
 
+def display_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """All of production gold with the dashboard's district and priority labels."""
+    return reports.display_labels(gold_sparse(spark, folder), "call_count")
+
+
 def dashboard_actuals(spark: SparkSession, folder: str) -> DataFrame:
     """Two months of gold with display labels."""
     return _actuals(spark, folder)

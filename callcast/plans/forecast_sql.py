@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 import pyarrow as pa
 from pyspark.sql.functions import arrow_udtf
 
-from ..operators.forecast_models import MODELS, future_hours, round_half_up
+from ..operators.forecast_models import MODELS, future_hours, normal_quantile, round_half_up
 
 FUNCTION_NAME = "forecast_hourly"
 
@@ -51,20 +51,6 @@ SELECT * FROM {function}(
 """
 
 
-def _z(width: float) -> float:
-    import math
-
-    lo, hi = -10.0, 10.0
-    p = 0.5 + width / 2.0
-    for _ in range(200):
-        mid = (lo + hi) / 2.0
-        if 0.5 * (1.0 + math.erf(mid / math.sqrt(2.0))) < p:
-            lo = mid
-        else:
-            hi = mid
-    return (lo + hi) / 2.0
-
-
 def _scalar(value):
     """An argument of an Arrow table function arrives as a one-value array."""
     if isinstance(value, (pa.Array, pa.ChunkedArray)):
@@ -141,7 +127,7 @@ def _handler(groups: list[str], hour: str, out_name: str, interval: bool):
             if interval:
                 resid = y - fit(t)
                 spread = float(np.std(resid, ddof=1)) if len(resid) > 1 else None
-                z = _z(float(width if width is not None else 0.9))
+                z = normal_quantile(0.5 + float(width if width is not None else 0.9) / 2.0)
                 if spread is None:
                     cols[f"{out_name}_lower"] = point
                     cols[f"{out_name}_upper"] = point
