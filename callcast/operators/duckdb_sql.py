@@ -1,4 +1,4 @@
-"""Reference SQL for the operators, in DuckDB's dialect, over the stored tables.
+"""Expected results of the jobs, stated in DuckDB SQL over the stored tables.
 
 Each constant states what one job returns when the tables are registered as
 views under their names (``call_records``, ``call_pages``, ``call_forecasts``,

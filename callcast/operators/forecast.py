@@ -188,7 +188,7 @@ def forecast_additive(
 ) -> DataFrame:
     """Forecast each series with a per-series NumPy model, fitted where its rows live.
 
-    Same output contract as ``forecast_series``. The grouped function receives one
+    Same output layout as ``forecast_series``. The grouped function receives one
     series (its hourly history) and returns its future hours.
     """
     keys = list(keys)

@@ -37,8 +37,8 @@ from ..operators.forecast_models import MODELS, future_hours, normal_quantile, r
 
 FUNCTION_NAME = "forecast_hourly"
 
-# The reference query of this module: the forecast of a stored gold view, called
-# the way the production job calls its platform forecast.
+# The query this module runs: the forecast of a stored gold view, called with a
+# table argument, named parameters and a subquery horizon.
 FORECAST_QUERY = """
 WITH gold AS (SELECT * FROM {gold_view})
 SELECT * FROM {function}(

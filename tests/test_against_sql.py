@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement agrees with DuckDB over whole tables."""
+"""Every job whose expected result is stated in SQL agrees with DuckDB over whole tables."""
 
 from __future__ import annotations
 
