@@ -96,7 +96,7 @@ def _raw_forecast(
     end = horizon_end(gold, days, hour)
     first = F.timestamp_seconds(F.unix_seconds(F.col("_last_hour")) + SECONDS_PER_HOUR)
     last = F.timestamp_seconds(F.unix_seconds(end) - SECONDS_PER_HOUR)
-    future = explode_hours(lines, first, last, hour)
+    future = explode_hours(lines, first, last, hour, spread=False)
     out = (
         future.withColumn("_slot", _slot(hour))
         .join(season, [*keys, "_slot"], "left")

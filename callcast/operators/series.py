@@ -44,12 +44,17 @@ def _epoch_hour(ts: Column) -> Column:
     return F.floor(F.unix_seconds(ts) / SECONDS_PER_HOUR)
 
 
-def explode_hours(keys: DataFrame, first: Column, last: Column, hour: str = HOUR_COLUMN) -> DataFrame:
+def explode_hours(
+    keys: DataFrame, first: Column, last: Column, hour: str = HOUR_COLUMN, spread: bool = True
+) -> DataFrame:
     """Every hour from ``first`` to ``last`` (timestamps, both included) for each key row.
 
     ``first`` and ``last`` may be columns of ``keys`` or scalar subqueries. Days are
     exploded first and hours second, so no single row expands into the whole range
-    at once. Null bounds, or ``first`` after ``last``, give no rows.
+    at once. With ``spread`` the key-day rows are hash-partitioned before the hours
+    are generated: the key set itself is tiny and would otherwise sit in one task,
+    which would then produce the whole grid alone. Null bounds, or ``first`` after
+    ``last``, give no rows.
     """
     lo = _epoch_hour(first)
     hi = _epoch_hour(last)
@@ -64,6 +69,8 @@ def explode_hours(keys: DataFrame, first: Column, last: Column, hour: str = HOUR
         "_hi",
         F.explode(F.sequence(F.floor(F.col("_lo") / 24), F.floor(F.col("_hi") / 24))).alias("_day"),
     )
+    if spread:
+        days = days.repartition(*key_cols, "_day")
     hours = days.select(
         *key_cols,
         F.explode(
