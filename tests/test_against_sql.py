@@ -27,3 +27,24 @@ def test_job_matches_sql(spark, data_root, snapshot, job):
     sql = getattr(duckdb_sql, f"{job.upper()}_SQL")
     bad = mismatches(df, tables, sql, ordered=(job == "ordered_series"))
     assert not bad, bad[:3]
+
+
+@pytest.mark.parametrize("snapshot", ["sf0.001", "odd"])
+def test_map_features_carry_the_matched_totals_and_shapes(spark, data_root, snapshot):
+    import json
+
+    tables = f"{data_root}/{snapshot}"
+    totals = {r.District: r for r in folder.boundary_totals(spark, tables).collect()}
+    features = folder.district_map_features(spark, tables).collect()
+    assert sorted(r.District for r in features) == sorted(totals)
+    colors = {f"District {i}": c for i, c in enumerate(
+        ["#636EFA", "#EF553B", "#00CC96", "#AB63FA", "#FFA15A", "#19D3F3", "#FF6692"], start=1)}
+    for r in features:
+        parsed = json.loads(r.feature)
+        t = totals[r.District]
+        assert parsed["type"] == "Feature" and parsed["id"] == r.District
+        assert parsed["properties"] == {"District": r.District, "incidents": t.incidents,
+                                        "high_priority_cells": t.high_priority_cells}
+        assert parsed["geometry"]["type"] == t.geometry.type
+        assert parsed["geometry"]["coordinates"] == [[list(p) for p in ring] for ring in t.geometry.coordinates]
+        assert r.district_color == colors.get(r.District)
