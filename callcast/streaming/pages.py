@@ -1,16 +1,17 @@
 """Page responses as a stream: append new incident ids to bronze as loads complete.
 
 Requests land as Parquet files in a folder, in the order they were sent. Each
-micro-batch first records its requests in a received log (one folder per batch
-id, overwritten when Spark retries that batch), then looks at the loads not yet
-applied. A load is ready when every offset of its range, including the empty
-last page, has a readable response, and no earlier-started pending load is
-still incomplete. All ready loads are ingested together with the batch ingest
+micro-batch first records its requests in a received log partitioned by load and
+batch id (a retried batch overwrites only its own partitions), then reads back
+only the partitions of loads not yet applied, so a batch costs what is pending,
+not the whole history. A load is ready when every offset of its range, including
+the empty last page, has a readable response, and no earlier-started pending
+load is still incomplete. All ready loads are ingested together with the batch ingest
 (``records_to_append``: dedupe, anti join against bronze, first load wins), the
 rows are appended to bronze and to an appended-rows log, and the loads are
 marked applied.
 
-Every step is idempotent: a retried batch rewrites its own received folder, and
+Every step is idempotent: a retried batch rewrites its own received partitions, and
 re-ingesting an applied load appends nothing because its ids are in bronze. The
 stream's checkpoint records which landing files were processed, so a restart
 resumes after the last processed request.
@@ -29,6 +30,7 @@ from ..sources.tables import append_rows, read_table_if_exists, stable
 from .silver import StreamReport, run_until_caught_up
 
 APPLIED_SCHEMA = T.StructType([T.StructField("pull_id", T.LongType())])
+RECEIVED_SCHEMA = T.StructType(list(PAGES_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
 
 
 def complete_loads(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -68,10 +70,25 @@ class _PageBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{self.received}/batch_id={batch_id}")
-        received = spark.read.schema(PAGES_SCHEMA).parquet(self.received)
+        (
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("pull_id", "batch_id")
+            .parquet(self.received)
+        )
+        received = read_table_if_exists(spark, self.received, RECEIVED_SCHEMA)
+        if received is None:
+            return
         applied = read_table_if_exists(spark, self.applied, APPLIED_SCHEMA)
-        pending = received if applied is None else received.join(applied, "pull_id", "left_anti")
+        open_loads = received.select("pull_id").distinct()
+        if applied is not None:
+            open_loads = open_loads.join(applied, "pull_id", "left_anti")
+        # One id per load not yet applied: a handful, read to prune the log by partition.
+        pending_ids = [r.pull_id for r in open_loads.collect()]
+        if not pending_ids:
+            return
+        pending = received.where(F.col("pull_id").isin(pending_ids)).drop("batch_id")
         ready = stable(ready_loads(pending, self.page_size))
         if ready.isEmpty():
             return
