@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callcast.llm.suffix_array import suffix_array
-from callcast.llm.textbytes import LOWER, extended, owners, prefix_sums, span_hashes, text_blocks, with_fields, word_spans
+from callcast.llm.textbytes import LOWER, WORD, extended, owners, prefix_sums, span_hashes, text_blocks, with_fields, word_spans
 
-_WORD = np.zeros(256, bool)
-_WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 _SAMPLE = 8
 
 
@@ -124,7 +122,7 @@ class Phrases:
 
 
 def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray, np.ndarray]:
-    starts, ends, first = word_spans(data, bounds, _WORD)
+    starts, ends, first = word_spans(data, bounds, WORD)
     return (starts, ends), np.maximum(span_hashes(prefix_sums(data), starts, ends), np.uint64(1)), first
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from callcast.llm.storage import stored
 from callcast.llm.textbytes import extended, text_blocks, with_fields
-from callcast.llm.tokens import Encoder
+from callcast.llm.tokens import encoder
 
 _PIECE = (
     T.StructField("piece", T.IntegerType()),
@@ -43,7 +43,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, *, capacity: int = 2048, end_
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, seen = Encoder(tokenizer), np.zeros(capacity + 1, np.int64)
+        encode, seen = encoder(tokenizer), np.zeros(capacity + 1, np.int64)
         part = TaskContext.get().partitionId()
         for batch in batches:
             for row, end, data, bounds in text_blocks(batch.column(batch.schema.get_field_index(text))):

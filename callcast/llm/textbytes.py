@@ -24,6 +24,10 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 """Lower-cases A-Z and leaves every other byte."""
 
+WORD = np.zeros(256, bool)
+WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+"""Digits, letters a-z and all characters outside ASCII; for lower-cased text."""
+
 _FACTOR = 0x9E3779B97F4A7C15
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from callcast.llm.perfect_hash import PerfectHash
 from callcast.llm.storage import open_folder
 from callcast.llm.textbytes import mix, text_blocks
-from callcast.llm.tokens import Encoder
+from callcast.llm.tokens import encoder
 
 READ_TOKENS = 1 << 20
 
@@ -36,7 +36,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, *, end_id: i
     """
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, name = Encoder(tokenizer), f"shard-{TaskContext.get().partitionId():07d}"
+        encode, name = encoder(tokenizer), f"shard-{TaskContext.get().partitionId():07d}"
         files, path = open_folder(folder)
         files.create_dir(path)
         attempt = f"{path}/.{name}-{uuid.uuid4().hex}"

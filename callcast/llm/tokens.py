@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ _WHOLE = re.compile(rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8
 class Encoder:
     """Encodes blocks of texts with a tokenizer file of the ``tokenizers`` library."""
 
-    def __init__(self, path: str, *, plain_specials: bool = False, remembered: int = 400_000):
+    def __init__(self, path: str, *, plain_specials: bool = False, remembered: int = 700_000):
         """``plain_specials`` reads special tokens' strings in a text as ordinary text."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -40,6 +41,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain_specials
         self.remembered = remembered
+        self.line_break = (self.tokenizer.encode("\n", add_special_tokens=False).ids or [0])[0]
         self._forget()
 
     def _forget(self) -> None:
@@ -83,3 +85,9 @@ class Encoder:
                 self.ids.extend(found.ids)
                 self.starts.append(len(self.ids))
         return np.array(slots, np.int64)
+
+
+@lru_cache(maxsize=2)
+def encoder(path: str, plain_specials: bool = False) -> Encoder:
+    """The worker's encoder for a file. Its tasks share it, with the pieces that it remembers."""
+    return Encoder(path, plain_specials=plain_specials)
