@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callcast.llm import chat_format, decontamination, line_dedup, packing, repetition, token_files, toxicity
+from callcast.llm import chat_format, decontamination, line_dedup, ngram_join, packing, personal_data, repetition, token_files, toxicity
 from callcast.sources.tables import new_run_folder, read_table
 
 
@@ -79,3 +79,24 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(~held_out)
     scored = toxicity.score_toxicity(docs, toxicity.sample_examples(docs, labels))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted", "evidence")
+
+
+def ngram_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their word trigrams, directly or through others."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    joined = ngram_join.join_documents(docs, size=3, threshold=0.9)
+    return joined.select("doc_id", F.col("n_ngrams").alias("n_shingles"), "component_id")
+
+
+def personal_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of personal identifiers in every document."""
+    found = personal_data.find_identifiers(read_table(spark, folder, "documents"))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    every = F.array_sort(F.concat("found", "learned"))
+    return found.select("doc_id", *map(number, personal_data.KINDS), F.sha2(listed(F.col("found")), 256).alias("base_sha256"), listed(every).alias("spans"))
