@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callcast.llm.suffix_array import suffix_array
-from callcast.llm.textbytes import LOWER, WORD, extended, owners, prefix_sums, span_hashes, text_blocks, with_fields, word_spans
+from callcast.llm.textbytes import LOWER, WORD, extended, look, owners, prefix_sums, span_hashes, text_blocks, with_fields, word_spans
 
 _SAMPLE = 8
 
@@ -89,7 +89,7 @@ class Phrases:
         """All ``size``-word windows of the texts; a shorter text is one phrase."""
         rows, owner = [], []
         for row, _, data, bounds in text_blocks(texts):
-            hashes, first = _word_hashes(LOWER[data], bounds)[1:]
+            hashes, first = _word_hashes(look(LOWER, data), bounds)[1:]
             for i, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):
                 padded = np.concatenate([np.zeros(max(0, size - (b - a)) if b > a else 0, np.uint64), hashes[a:b]])
                 if len(padded):
@@ -163,7 +163,7 @@ def _marker(phrases, text: str, again: bool):
         for batch in batches:
             for row, end, data, bounds in text_blocks(batch.column(batch.schema.get_field_index(text))):
                 rows = batch.slice(row, end - row)
-                (starts, ends), hashes, first = _word_hashes(LOWER[data], bounds)
+                (starts, ends), hashes, first = _word_hashes(look(LOWER, data), bounds)
                 doc = owners(first)
                 phrase, at = wanted.matches(hashes, doc)
                 edges = np.bincount(at, minlength=len(doc) + 1) - np.bincount(at + wanted.lengths[phrase], minlength=len(doc) + 1)

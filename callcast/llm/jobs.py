@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callcast.llm import chat_format, decontamination, line_dedup, ngram_join, packing, personal_data, repetition, token_files, toxicity
+from callcast.llm import chat_format, decontamination, line_dedup, ngram_join, packing, personal_data, repetition, substring_dedup, token_files, toxicity
 from callcast.sources.tables import new_run_folder, read_table
 
 
@@ -100,3 +100,9 @@ def personal_identifiers(spark: SparkSession, folder: str) -> DataFrame:
 
     every = F.array_sort(F.concat("found", "learned"))
     return found.select("doc_id", *map(number, personal_data.KINDS), F.sha2(listed(F.col("found")), 256).alias("base_sha256"), listed(every).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages of fifty bytes or more that earlier documents have too."""
+    kept = substring_dedup.remove_repeats(read_table(spark, folder, "documents"), length=50)
+    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from callcast.llm.components import connected_components
 from callcast.llm.storage import stored
-from callcast.llm.textbytes import LOWER, SPACE, extended, mix, owners, prefix_sums, span_hashes, text_blocks, with_fields, word_spans
+from callcast.llm.textbytes import LOWER, SPACE, extended, look, mix, owners, prefix_sums, span_hashes, text_blocks, with_fields, word_spans
 
 TILE = 1024
 """Documents of a block that are multiplied with as many others at once."""
@@ -38,7 +38,7 @@ def ngram_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndar
     Words are runs without white space, A-Z in lower case. A text of fewer words than ``size``
     has them all as its one n-gram; a text without words has none.
     """
-    data = LOWER[data]
+    data = look(LOWER, data)
     starts, ends, first = word_spans(data, bounds, ~SPACE)
     words = span_hashes(prefix_sums(data), starts, ends)
     number = np.diff(first)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from callcast.llm.suffix_array import common_prefixes, suffix_array
-from callcast.llm.textbytes import SPACE, extended, mix, owners, prefix_sums, span_hashes, text_blocks, with_fields, word_spans
+from callcast.llm.textbytes import SPACE, extended, look, mix, owners, prefix_sums, span_hashes, text_blocks, with_fields, word_spans
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -84,8 +84,8 @@ def measure_repetition(
                 kept = ~failed & (covered <= max_covered * n_words) & (top <= max_repeat * n_words)
                 values = (
                     n_words,
-                    _totals(~SPACE[data] & (data & 0xC0 != 0x80), bounds),
-                    _totals(_SYMBOL[data], bounds),
+                    _totals(~look(SPACE, data) & (data & 0xC0 != 0x80), bounds),
+                    _totals(look(_SYMBOL, data), bounds),
                     np.array([_repeated_lines(raw[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], np.int64),
                     repeat,
                     covered,

@@ -52,12 +52,17 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         row = end
 
 
+def look(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """``table[data]`` for a table of 256 one-byte values, at the speed of a byte translation."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), table.dtype)
+
+
 def word_spans(data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of maximal runs of word bytes, and the index of each text's first word.
 
     Words never cross texts. The last array has one entry more than there are texts.
     """
-    inside = is_word[data]
+    inside = look(is_word, data)
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     closes = inside.copy()

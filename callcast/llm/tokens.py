@@ -18,18 +18,25 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from callcast.llm.textbytes import SPACE
-
-_LETTER = np.zeros(256, bool)
-_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
-_MARK = np.zeros(256, bool)
-_MARK[[x for x in range(0x21, 0x7F) if not chr(x).isalnum() and chr(x) != "'"]] = True
-_SUSPECT = np.zeros(256, bool)
-_SUSPECT[[0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3, ord("<")]] = True
+from callcast.llm.textbytes import SPACE, look
+
+_KINDS = SPACE.astype(np.uint8)
+_KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 2
+_KINDS[[x for x in range(0x21, 0x7F) if not chr(x).isalnum() and chr(x) != "'"]] = 4
+_KINDS[[0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]] = 8
+_KINDS[ord("<")] = 12
+"""1: white space; 2: letters; 4: punctuation; 8: bytes that may begin what ``_WHOLE`` finds."""
+
 _WHOLE = re.compile(rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80|<\|")
 """Characters that other definitions of white space include, and the opening of a special token."""
 
 
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_HIDDEN = [x for x in range(256) if x not in _PRINTED]
+_BYTES = {x: chr(256 + i) for i, x in enumerate(_HIDDEN)}
+"""Byte-level vocabularies write bytes that have no visible Latin-1 character from U+0100 up."""
+
+
 class Encoder:
     """Encodes blocks of texts with a tokenizer file of the ``tokenizers`` library."""
 
@@ -41,9 +48,30 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain_specials
         self.remembered = remembered
-        self.line_break = (self.tokenizer.encode("\n", add_special_tokens=False).ids or [0])[0]
+        self.line_break = (self._ids("\n") or [0])[0]
+        self.model = self.tokenizer.model
+        self.folds = self._ids("A") == self._ids("a")
+        self.drops_space = self._ids(" a") == self._ids("a")
+        self.direct = all(self._word(w.encode()) == self._ids(w) for w in ("a", " a", " Straße", " Électricité", "Unbreakable"))
         self._forget()
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word(self, piece: bytes) -> list[int] | None:
+        """Ids of a Latin word, after one blank or none, straight from the merges; None for anything else."""
+        text = piece.decode()
+        word = text.removeprefix(" ")
+        if self.folds:
+            word = word.lower()
+        if not word.isalpha() or max(word) >= "\u0250":
+            return None
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTES)
+        if text[0] == " " and not self.drops_space:
+            word = _BYTES[0x20] + word
+        return [token.id for token in self.model.tokenize(word)]
+
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.ids, self.starts = array("I"), array("q", [0])
@@ -53,9 +81,10 @@ class Encoder:
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
         cut = np.zeros(len(data), bool)
-        space, letter = SPACE[data], _LETTER[data]
-        cut[1:] = (space[1:] & ~space[:-1]) | (_MARK[data][1:] & letter[:-1])
-        for text in np.unique(np.searchsorted(bounds, np.flatnonzero(_SUSPECT[data]), "right") - 1):
+        kinds = look(_KINDS, data)
+        space = kinds == 1
+        cut[1:] = (space[1:] & ~space[:-1]) | ((kinds[1:] & 4 > 0) & (kinds[:-1] == 2))
+        for text in np.unique(np.searchsorted(bounds, np.flatnonzero(kinds & 8), "right") - 1):
             if _WHOLE.search(data[bounds[text] : bounds[text + 1]].tobytes()):
                 cut[bounds[text] : bounds[text + 1]] = False
         cut[bounds[:-1][np.diff(bounds) > 0]] = True
@@ -75,17 +104,28 @@ class Encoder:
 
     def _encode(self, pieces: list[bytes]) -> np.ndarray:
         slots = [self.known.get(piece, -1) for piece in pieces]
-        new = [i for i, slot in enumerate(slots) if slot < 0]
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
+        rest = []
+        for i, slot in enumerate(slots):
+            if slot < 0:
+                ids = self._word(pieces[i]) if self.direct and len(pieces[i]) <= 64 else None
+                if ids is None:
+                    rest.append(i)
+                else:
+                    slots[i] = self._remember(pieces[i], ids)
+        for at in range(0, len(rest), 20_000):
+            part = rest[at : at + 20_000]
             for i, found in zip(part, self.tokenizer.encode_batch_fast([pieces[i].decode() for i in part], add_special_tokens=False), strict=True):
-                slots[i] = len(self.starts) - 1
-                if len(pieces[i]) <= 64:
-                    self.known[pieces[i]] = slots[i]
-                self.ids.extend(found.ids)
-                self.starts.append(len(self.ids))
+                slots[i] = self._remember(pieces[i], found.ids)
         return np.array(slots, np.int64)
 
+    def _remember(self, piece: bytes, ids: list[int]) -> int:
+        self.ids.extend(ids)
+        self.starts.append(len(self.ids))
+        slot = len(self.starts) - 2
+        if len(piece) <= 64:
+            self.known[piece] = slot
+        return slot
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str, plain_specials: bool = False) -> Encoder:

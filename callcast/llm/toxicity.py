@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callcast.llm.textbytes import LOWER, WORD, extended, owners, prefix_sums, span_hashes, text_blocks, with_fields, word_spans
+from callcast.llm.textbytes import LOWER, WORD, extended, look, owners, prefix_sums, span_hashes, text_blocks, with_fields, word_spans
 
 BLOCK = 64
 
 
 def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and document of every word of a block."""
-    data = LOWER[data]
+    data = look(LOWER, data)
     starts, ends, first = word_spans(data, bounds, WORD)
     return span_hashes(prefix_sums(data), starts, ends), owners(first)
 
