@@ -28,7 +28,7 @@ PATTERNS = {
 _TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 """A token with a digit or an at sign."""
 
-_SPANS = "array<struct<start: int, end: int, text: string>>"
+_SPANS = "array<struct<start: int, end: int, text: string, context: string>>"
 
 
 def _find(text: Column, pattern: str) -> Column:
@@ -38,7 +38,7 @@ def _find(text: Column, pattern: str) -> Column:
     def add(state: Column, step: Column) -> Column:
         start = state["at"] + F.length(step["0"])
         end = start + F.length(step["1"])
-        span = F.struct(start.alias("start"), end.alias("end"), step["1"].alias("text"))
+        span = F.struct(start.alias("start"), end.alias("end"), step["1"].alias("text"), _context(text, start).alias("context"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
@@ -83,19 +83,19 @@ def find_identifiers(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
     hints = {"email": F.col("text").contains("@"), "phone": F.col("text").contains("+")}
     numbers = F.col("text").rlike("[0-9]")
     found = [_of_kind(F.when(hints.get(kind, numbers), _find(F.col("text"), PATTERNS[kind])).otherwise(none), kind) for kind in KINDS]
-    rows = rows.withColumn("found", F.array_sort(F.concat(*found)))
     tokens = F.when(numbers | hints["email"], _find(F.col("text"), _TOKEN)).otherwise(none)
-    free = F.filter(tokens, lambda t: ~F.exists("found", lambda f: (f["start"] < t["end"]) & (t["start"] < f["end"])))
-    seen = F.concat(
-        F.transform("found", lambda f: F.struct(f["start"], f["end"], F.substring(F.col("text"), f["start"] + 1, f["end"] - f["start"]).alias("text"), f["kind"])),
-        F.transform(free, lambda t: F.struct(t["start"], t["end"], t["text"], F.lit(None).cast("string").alias("kind"))),
+    # Written before anything refers to the matches, or Spark would search the texts again for each reference.
+    rows = stored(rows.select("key", F.array_sort(F.concat(*found)).alias("found"), tokens.alias("tokens")), "identifiers")
+    free = F.filter("tokens", lambda t: ~F.exists("found", lambda f: (f["start"] < t["end"]) & (t["start"] < f["end"])))
+    mentions = F.concat(
+        F.transform("found", lambda f: F.struct(f["start"], f["end"], F.lower(f["text"]).alias("token"), f["kind"], f["context"])),
+        F.transform(free, lambda t: F.struct(t["start"], t["end"], F.lower(t["text"]).alias("token"), F.lit(None).cast("string").alias("kind"), t["context"])),
     )
-    mentions = F.transform(seen, lambda m: F.struct(m["start"], m["end"], F.lower(m["text"]).alias("token"), m["kind"], _context(F.col("text"), m["start"]).alias("context")))
-    rows = stored(rows.select("key", "found", mentions.alias("mentions")), "identifiers")
-    learned = _learn(rows.where("key is not null").select("key", F.inline("mentions")).where("context <> ''"), rounds, least, support)
+    found = F.transform("found", lambda f: F.struct(f["start"], f["rank"], f["end"], f["kind"]))
+    learned = _learn(rows.where("key is not null").select("key", F.inline(mentions)).where("context <> ''"), rounds, least, support)
     learned = learned.groupBy("key").agg(F.array_sort(F.collect_set("span")).alias("learned"))
     nothing = F.array().cast("array<struct<start: int, rank: int, end: int, kind: string>>")
-    return rows.join(learned, "key", "left").select(F.col("key").alias(key), "found", F.coalesce("learned", nothing).alias("learned"))
+    return rows.join(learned, "key", "left").select(F.col("key").alias(key), found.alias("found"), F.coalesce("learned", nothing).alias("learned"))
 
 
 def _context(text: Column, start: Column) -> Column:
@@ -124,6 +124,6 @@ def _learn(mentions: DataFrame, rounds: int, least: float, support: int) -> Data
 
 
 def _of_kind(spans: Column, kind: str) -> Column:
-    """The valid ones among the matches of a kind, without their texts."""
+    """The valid ones among the matches of a kind."""
     valid = F.filter(spans, lambda s: _VALID[kind](s["text"]))
-    return F.transform(valid, lambda s: F.struct(s["start"], F.lit(KINDS.index(kind)).alias("rank"), s["end"], F.lit(kind).alias("kind")))
+    return F.transform(valid, lambda s: F.struct(s["start"], F.lit(KINDS.index(kind)).alias("rank"), s["end"], F.lit(kind).alias("kind"), s["text"], s["context"]))
