@@ -88,11 +88,15 @@ def round_to_bucket(ts: Column | str, width_hours: int) -> Column:
     return F.timestamp_seconds((F.rint(seconds / width_s) * width_s).cast("long"))
 
 
-def utc_text(ts: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format a timestamp as UTC wall-clock text whatever the session time zone."""
-    local = _col(ts).cast("timestamp_ntz")
-    as_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
-    return F.date_format(as_utc, fmt)
+def utc_text(ts: Column | str) -> Column:
+    """A timestamp's UTC wall-clock time as ``yyyy-MM-dd HH:mm:ss`` text.
+
+    Counted from the epoch without a zone: local time in between would merge the two hours
+    that a clock change in autumn gives the same name.
+    """
+    zero = F.lit(0)
+    since = F.make_dt_interval(zero, zero, zero, F.unix_seconds(_col(ts)).cast("decimal(18,6)"))
+    return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since).cast("string")
 
 
 def add_hours(ts: Column | str, hours: int | Column) -> Column:

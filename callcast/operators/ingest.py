@@ -93,15 +93,16 @@ def first_load_wins(records: DataFrame, loads: DataFrame) -> DataFrame:
     The earliest load per id is a partial-then-final aggregate (one small row per
     id), joined back on id and load. A hot id therefore never gathers its records
     in one window partition; adaptive execution can split the join if it is skewed.
+    Records without an id are kept like those of one more id.
     """
     stamped = records.join(loads.select("pull_id", "load_started_at", "day"), "pull_id")
     first = stamped.groupBy("incident_id").agg(F.min(F.struct("load_started_at", "pull_id")).alias("_first"))
     winners = first.select(
-        "incident_id",
-        F.col("_first.load_started_at").alias("load_started_at"),
-        F.col("_first.pull_id").alias("pull_id"),
+        F.col("incident_id").alias("_id"),
+        F.col("_first.pull_id").alias("_pull"),
     )
-    return stamped.join(winners, ["incident_id", "load_started_at", "pull_id"], "left_semi")
+    same = F.col("incident_id").eqNullSafe(F.col("_id")) & (F.col("pull_id") == F.col("_pull"))
+    return stamped.join(winners, same, "left_semi")
 
 
 def records_to_append(pages: DataFrame, bronze: DataFrame | None, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators import clean, forecast, geo, ingest, reports, series
 from ..sources import boundaries, pages
-from ..sources.tables import append_rows as append_table
+from ..sources.tables import append_rows as append_table, read_table_if_exists, table_path
 from ..sources.tables import new_run_folder, overwrite_table, read_table, stable
 from ..streaming.silver import stream_clean as run_stream_clean
 from . import forecast_sql as sql_forecast
@@ -263,11 +263,10 @@ def stamp_load_day(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.stamp_load_day(_pages(spark, folder)).select("pull_id", "load_date", "day")
 
 
-def resume_date(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
-    """The date the next load re-reads from; the first-run fallback counts back from
-    ``as_of`` (default: the current date)."""
-    base = as_of if as_of is not None else F.current_date()
-    return ingest.resume_date(spark, _bronze(spark, folder), base)
+def resume_date(spark: SparkSession, folder: str, as_of: str = "2026-05-28") -> DataFrame:
+    """The date the next load re-reads from. Without a bronze table or stored calls it counts
+    back from the run date ``as_of``, by default the first one after the stored snapshot."""
+    return ingest.resume_date(spark, read_table_if_exists(spark, table_path(folder, BRONZE)), as_of)
 
 
 def initial_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,10 +275,16 @@ def initial_load(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.initial_load(_pages(spark, folder), ws.bronze).rows
 
 
+def _bronze_source(folder: str) -> str:
+    """Bronze as a stream source. File streams take folders or patterns, so that a pattern
+    with one match covers a table stored as a single file as well as a folder of part files."""
+    return f"{folder.rstrip('/')}/{BRONZE}.parque[t]"
+
+
 def stream_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Silver streamed from the stored bronze file into a fresh folder, read back."""
     ws = Workspace(new_run_folder(spark, "stream-clean"))
-    run_stream_clean(spark, folder, ws.silver, ws.silver_checkpoint, file_glob=f"{BRONZE}.parquet")
+    run_stream_clean(spark, _bronze_source(folder), ws.silver, ws.silver_checkpoint)
     return read_silver(spark, ws.silver)
 
 
@@ -287,7 +292,7 @@ def refresh_tables(spark: SparkSession, folder: str, as_of: str | None = None) -
     """Silver, gold and forecast refreshed from stored bronze in a fresh folder; the forecast."""
     ws = Workspace(new_run_folder(spark, "refresh"))
     day = _date(as_of, stored_as_of(_bronze(spark, folder)))
-    return run_refresh(spark, folder, ws, day, bronze_glob=f"{BRONZE}.parquet").forecast
+    return run_refresh(spark, _bronze_source(folder), ws, day).forecast
 
 
 # -------------------------------------------------------------------- dashboard

@@ -90,7 +90,9 @@ def _handler(groups: list[str], hour: str, out_name: str, interval: bool):
             if self.args is None:
                 self.args = (_scalar(horizon), _scalar(time_col), _scalar(value_col), _scalar(parameters))
                 names = _scalar(group_col) or groups
-                self.group = [input.column(g)[0].as_py() for g in names]
+                if sorted(names) != sorted(groups):
+                    raise ValueError(f"group_col must name {', '.join(groups)}, not {', '.join(names)}")
+                self.group = [input.column(g)[0].as_py() for g in groups]
             _, tcol, vcol, _ = self.args
             ts = input.column(tcol)
             vals = input.column(vcol)

@@ -86,14 +86,9 @@ def refresh_tables(
     workspace: Workspace,
     as_of: str | Column,
     days: int = 7,
-    bronze_glob: str | None = None,
 ) -> RefreshResult:
-    """Bring silver, gold and the forecast up to date with the bronze folder.
-
-    ``bronze_glob`` restricts the bronze folder to matching file names (for a
-    bronze table stored as one file among others).
-    """
-    silver_report = stream_clean(spark, bronze_dir, workspace.silver, workspace.silver_checkpoint, bronze_glob)
+    """Bring silver, gold and the forecast up to date with the bronze folder."""
+    silver_report = stream_clean(spark, bronze_dir, workspace.silver, workspace.silver_checkpoint)
     silver = read_silver(spark, workspace.silver)
     gold_report = overwrite_table(gold_dense(silver, as_of), workspace.gold)
     gold = spark.read.parquet(workspace.gold)

@@ -25,7 +25,7 @@ PAGE_SIZE = 2000
 
 # Parsing against this schema validates the whole body (a cut-off text fails) but
 # builds no attribute values, so it is the cheap test of readability.
-_PAGE_SHAPE = "features ARRAY<STRUCT<_unused: BOOLEAN>>"
+_PAGE_SHAPE = "ARRAY<STRUCT<features: ARRAY<STRUCT<_unused: BOOLEAN>>>>"
 
 
 def page_features(body: Column) -> Column:
@@ -34,10 +34,19 @@ def page_features(body: Column) -> Column:
     return F.from_json(body, PAGE_SCHEMA).getField("features")
 
 
+def _page_shape(body: Column) -> Column:
+    """The features array without its values; null unless the body is one JSON value holding it.
+
+    The parser stops after the first value, so the body is read as the only element of an array:
+    text after the value then makes it unreadable.
+    """
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), _PAGE_SHAPE)
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)).getField("features"))
+
+
 def readable(status: Column, body: Column) -> Column:
     """True for a 200 response whose body is JSON holding a features array."""
-    shape = F.from_json(body, _PAGE_SHAPE).getField("features")
-    return F.coalesce((status == 200) & shape.isNotNull(), F.lit(False))
+    return F.coalesce((status == 200) & _page_shape(body).isNotNull(), F.lit(False))
 
 
 def _records(df: DataFrame, keep: list[str], schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
@@ -70,7 +79,7 @@ def quarantine_pages(pages: DataFrame) -> DataFrame:
     back, else ``malformed`` when the body is not JSON or holds no features array.
     Every request is either here or read by ``flatten_features``.
     """
-    shape = F.from_json(F.col("body"), _PAGE_SHAPE).getField("features")
+    shape = _page_shape(F.col("body"))
     reason = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("status"))
         .when(F.col("body").isNull(), F.lit("no_body"))
@@ -146,9 +155,12 @@ def paged_scan(pages: DataFrame, page_size: int = PAGE_SIZE, check_complete: boo
     fail = F.raise_error(
         F.format_string("load %d has an offset without a readable response", F.col("pull_id"))
     )
-    guard = missing_pages(pages, chosen, page_size).select(
+    # In a filter, because a column that nobody reads would be pruned and the check with it.
+    # The condition stands inside, because Spark may test a filter's parts in any order.
+    missing = F.when(F.col("covered") < F.col("expected"), fail)
+    guard = missing_pages(pages, chosen, page_size).where(missing.cast("boolean")).select(
         "pull_id",
-        fail.cast("long").alias("result_offset"),
+        F.lit(None).cast("long").alias("result_offset"),
         *[F.lit(None).cast(RECORD_SCHEMA[c].dataType).alias(c) for c in RECORD_COLUMNS],
     )
     return records.unionByName(guard)

@@ -36,7 +36,7 @@ RECEIVED_SCHEMA = T.StructType(list(PAGES_SCHEMA.fields) + [T.StructField("batch
 def complete_loads(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Loads whose every offset in [0, reported_count + page_size) has a readable response."""
     expected = pages.groupBy("pull_id").agg(
-        (F.floor(F.max("reported_count") / F.lit(page_size)) + 1).cast("long").alias("_expected"),
+        (F.ceil(F.max("reported_count") / F.lit(page_size)) + 1).cast("long").alias("_expected"),
         F.min("requested_at").alias("load_started_at"),
     )
     covered = chosen_requests(pages, page_size).groupBy("pull_id").agg(
@@ -95,8 +95,16 @@ class _PageBatchWriter:
         pages = pending.join(ready, "pull_id", "left_semi")
         bronze = read_table_if_exists(spark, self.bronze_path, BRONZE_SCHEMA)
         rows = stable(records_to_append(pages, bronze, self.page_size))
+        # The log comes first. A batch that is retried after bronze was written finds no new
+        # rows, and an overwrite without rows leaves the batch's partition as it was.
+        (
+            rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.appended)
+        )
         append_rows(rows, self.bronze_path)
-        append_rows(rows, self.appended)
         ready.write.mode("append").parquet(self.applied)
 
 
@@ -136,4 +144,4 @@ def appended_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     rows = read_table_if_exists(spark, f"{state_dir}/appended", BRONZE_SCHEMA)
     if rows is None:
         return spark.createDataFrame([], BRONZE_SCHEMA)
-    return rows
+    return rows.select(*BRONZE_SCHEMA.fieldNames())

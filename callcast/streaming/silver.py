@@ -40,12 +40,16 @@ def run_until_caught_up(query: StreamingQuery) -> StreamReport:
     """Wait for an ``availableNow`` query to stop and sum its progress reports.
 
     Rows written come from the ``counted`` metric when the plan has one, else from
-    the sink's own count.
+    the sink's own count. A query keeps only its latest reports, so they are gathered
+    while it runs.
     """
-    query.awaitTermination()
+    reports, ended = {}, False
+    while not ended:
+        ended = bool(query.awaitTermination(1))
+        reports |= {p["batchId"]: p for p in query.recentProgress if p is not None and (p["numInputRows"] or p["batchId"] not in reports)}
     if query.exception() is not None:
         raise query.exception()
-    progress = [p for p in query.recentProgress if p is not None]
+    progress = list(reports.values())
     read = sum(int(p.get("numInputRows", 0) or 0) for p in progress)
     written = 0
     for p in progress:
@@ -59,12 +63,9 @@ def run_until_caught_up(query: StreamingQuery) -> StreamReport:
     return StreamReport(read, written, batches)
 
 
-def bronze_stream(spark: SparkSession, bronze_dir: str, file_glob: str | None = None) -> DataFrame:
+def bronze_stream(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Streaming DataFrame of the rows of files appended to the bronze folder."""
-    reader = spark.readStream.schema(BRONZE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(bronze_dir)
+    return spark.readStream.schema(BRONZE_SCHEMA).parquet(bronze_dir)
 
 
 def stream_clean(
@@ -72,7 +73,6 @@ def stream_clean(
     bronze_dir: str,
     silver_dir: str,
     checkpoint_dir: str,
-    file_glob: str | None = None,
 ) -> StreamReport:
     """Append the silver rows of bronze files not yet processed, then stop.
 
@@ -80,7 +80,7 @@ def stream_clean(
     since. A run with nothing new appends nothing.
     """
     query = (
-        counted(clean_calls(bronze_stream(spark, bronze_dir, file_glob)))
+        counted(clean_calls(bronze_stream(spark, bronze_dir)))
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
