@@ -2,7 +2,7 @@
 
 Gold is one row per series key and hour. The counts are one partial-then-final
 aggregate over silver; the key set and the time bounds are derived from those
-counts, so silver is scanned and shuffled once and the exchange is reused. The
+counts. Each of these references scans the silver columns that it needs. The
 counts leave their aggregate hash-partitioned on (keys, hour), which is exactly
 what the gap-fill join needs, so only the grid side of that join is shuffled.
 
