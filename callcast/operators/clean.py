@@ -28,6 +28,24 @@ def valid_district(bronze: DataFrame, low: float = 1.0, high: float = 7.0) -> Da
     return bronze.where(~F.isnan(d) & d.between(F.lit(low), F.lit(high)))
 
 
+def rejected_calls(bronze: DataFrame) -> DataFrame:
+    """The rows that silver leaves out, with the ``reason``: ``priority``, ``district`` or ``both``."""
+    priority_ok = F.coalesce(F.col("priority").between("1", "5"), F.lit(False))
+    district = F.col("council_district")
+    district_ok = F.coalesce(~F.isnan(district) & district.between(1.0, 7.0), F.lit(False))
+    reason = (
+        F.when(~priority_ok & ~district_ok, "both").when(~priority_ok, "priority").when(~district_ok, "district")
+    )
+    return bronze.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def rejected_per_day(bronze: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Rejected rows per load day and reason, beside all rows loaded that day."""
+    loaded = bronze.groupBy(F.col("day").alias("_day")).agg(F.count(F.lit(1)).alias("loaded"))
+    counts = rejected.groupBy("day", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+    return counts.join(loaded, F.col("day").eqNullSafe(F.col("_day"))).select("day", "reason", "rejected", "loaded")
+
+
 def code_labels(valid: DataFrame) -> DataFrame:
     """Replace the district number by ``D<integer part>`` and the priority by ``P<text>``."""
     return valid.withColumns(

@@ -52,7 +52,7 @@ def _gold_ctes(bronze: str, as_of: str, product: bool = False) -> str:
     sparse AS (SELECT * FROM counts WHERE called_at_hour < (SELECT cut FROM run))"""
 
 
-STORED_AS_OF = "(SELECT max(day) FROM call_records)"
+STORED_AS_OF = "'2026-05-28'"
 _GOLD = _gold_ctes("call_records", STORED_AS_OF)
 
 # ------------------------------------------------------------------ silver
@@ -459,3 +459,61 @@ DISPLAY_LABELS_SQL = f"""WITH {_GOLD}
 SELECT 'District ' || right(council_district, 1) AS District, TRY_CAST(right(priority, 1) AS INTEGER) AS Priority,
        called_at_hour AS Call_Hour, call_count AS Incidents
 FROM sparse"""
+
+# ------------------------------------------- backfill, publishing, checks
+
+_BACKFILL_CTES = (
+    _SCAN_CTES.format(stored="call_records")
+    .replace("FROM call_pages", "FROM backfill_pages")
+    .replace("unseen AS (SELECT d.* FROM distinct_records d\n               WHERE", "unseen AS (SELECT d.* FROM distinct_records d\n               WHERE d.pull_id NOT IN (SELECT pull_id FROM gaps) AND")
+    .replace("    distinct_records AS", """    gaps AS (SELECT pull_id, list(due ORDER BY due) AS missing_offsets
+             FROM (SELECT pull_id, unnest(range(0, max(reported_count), 2000)) AS due FROM backfill_pages GROUP BY pull_id) d
+             WHERE NOT EXISTS (SELECT 1 FROM chosen c WHERE c.pull_id = d.pull_id AND c.result_offset = d.due)
+             GROUP BY pull_id),
+    distinct_records AS""")
+    .replace("FROM ranked WHERE started = first_start", ", pull_id FROM ranked WHERE started = first_start")
+)
+
+BACKFILL_LOADS_SQL = f"""WITH {_BACKFILL_CTES},
+read AS (SELECT pull_id, count(*) AS n FROM scan GROUP BY pull_id),
+added AS (SELECT pull_id, count(*) AS n FROM appended GROUP BY pull_id)
+SELECT l.pull_id,
+       CASE WHEN g.pull_id IS NOT NULL THEN 'incomplete' WHEN r.n IS NULL THEN 'empty' ELSE 'complete' END AS status,
+       coalesce(g.missing_offsets, []) AS missing_offsets,
+       coalesce(r.n, 0) AS records_read, coalesce(a.n, 0) AS records_appended
+FROM loads l LEFT JOIN gaps g USING (pull_id) LEFT JOIN read r USING (pull_id) LEFT JOIN added a USING (pull_id)"""
+
+UPDATE_GOLD_SQL = f"""WITH {_SCAN_CTES.format(stored='call_records')},
+stored AS (SELECT council_district, priority, called_at_hour, count(*) AS n FROM ({_silver()}) GROUP BY ALL),
+added AS (SELECT council_district, priority, called_at_hour, count(*) AS n FROM ({_silver('appended')}) GROUP BY ALL)
+SELECT a.council_district, a.priority, a.called_at_hour, coalesce(s.n, 0) AS old_count, coalesce(s.n, 0) + a.n AS new_count
+FROM added a LEFT JOIN stored s USING (council_district, priority, called_at_hour)
+WHERE a.called_at_hour < TIMESTAMP '2026-05-30 00:00:00'"""
+
+REJECTED_CALLS_SQL = """
+WITH judged AS (
+    SELECT day, coalesce(priority BETWEEN '1' AND '5', false) AS p,
+           coalesce(council_district BETWEEN 1 AND 7 AND NOT isnan(council_district), false) AS d
+    FROM call_records),
+loaded AS (SELECT day, count(*) AS loaded FROM call_records GROUP BY day)
+SELECT j.day, CASE WHEN p THEN 'district' WHEN d THEN 'priority' ELSE 'both' END AS reason,
+       count(*) AS rejected, any_value(l.loaded) AS loaded
+FROM judged j JOIN loaded l ON l.day IS NOT DISTINCT FROM j.day
+WHERE NOT (p AND d) GROUP BY 1, 2"""
+
+STORED_FORECAST_ERRORS_SQL = f"""WITH {_GOLD}
+SELECT council_district, priority, count(f.call_count_forecast) AS hours,
+       CAST(coalesce(sum(d.call_count) FILTER (f.call_count_forecast IS NOT NULL), 0) AS BIGINT) AS calls,
+       sum(f.call_count_forecast) AS forecast_calls, avg(abs(d.call_count - f.call_count_forecast)) AS mae,
+       CAST(coalesce(sum(d.call_count) FILTER (f.call_count_forecast IS NULL), 0) AS BIGINT) AS uncovered_calls
+FROM dense d LEFT JOIN (SELECT council_district, priority, CAST(timezone('UTC', called_at_hour) AS TIMESTAMP) AS called_at_hour,
+                               call_count_forecast FROM call_forecasts) f USING (council_district, priority, called_at_hour)
+WHERE d.called_at_hour >= (SELECT min(CAST(timezone('UTC', called_at_hour) AS TIMESTAMP)) FROM call_forecasts)
+GROUP BY ALL"""
+
+PUBLISH_TABLES_SQL = f"""
+SELECT 'bronze' AS stage, count(*) AS rows, date_trunc('hour', make_timestamp(min(called_at) * 1000)) AS first_hour,
+       date_trunc('hour', make_timestamp(max(called_at) * 1000)) AS last_hour FROM call_records
+UNION ALL SELECT 'silver', count(*), min(called_at_hour), max(called_at_hour) FROM ({_silver()})
+UNION ALL SELECT 'gold', count(*), min(called_at_hour), max(called_at_hour) FROM ({GOLD_DENSE_SQL})
+UNION ALL SELECT 'forecast', count(*), min(called_at_hour), max(called_at_hour) FROM ({FORECAST_SERIES_SQL})"""

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from ..functions.numeric import floor_at
 from ..functions.time import EPOCH_HOUR_OF_WEEK, HOURS_PER_WEEK, SECONDS_PER_HOUR, utc_date, utc_midnight
-from ..schemas import COUNT_COLUMN, HOUR_COLUMN, SERIES_KEYS
+from ..schemas import COUNT_COLUMN, FORECAST_COLUMN, HOUR_COLUMN, SERIES_KEYS
 from .forecast_models import MODELS, future_hours, normal_quantile
 from .series import explode_hours
 
@@ -245,3 +245,25 @@ def forecast_accuracy(
         )
         scored = rows if scored is None else scored.unionByName(rows)
     return scored
+
+
+def stored_forecast_errors(gold: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Stored forecasts against the calls that came in, per series of dense ``gold``.
+
+    Counts from the first forecast hour on are compared where a forecast isn't null
+    (``hours``, ``calls``, ``forecast_calls``, ``mae``); ``uncovered_calls`` came in at other
+    hours. Forecasts for hours or series that gold lacks count nowhere.
+    """
+    start = forecasts.select(F.min(HOUR_COLUMN)).scalar()
+    cells = gold.where(F.col(HOUR_COLUMN) >= start).join(
+        forecasts.select(*SERIES_KEYS, HOUR_COLUMN, FORECAST_COLUMN), [*SERIES_KEYS, HOUR_COLUMN], "left"
+    )
+    covered = F.col(FORECAST_COLUMN).isNotNull()
+    calls = F.col(COUNT_COLUMN)
+    return cells.groupBy(*SERIES_KEYS).agg(
+        F.count_if(covered).alias("hours"),
+        F.sum(F.when(covered, calls).otherwise(0)).alias("calls"),
+        F.sum(FORECAST_COLUMN).alias("forecast_calls"),
+        F.avg(F.abs(calls - F.col(FORECAST_COLUMN))).alias("mae"),
+        F.sum(F.when(covered, 0).otherwise(calls)).alias("uncovered_calls"),
+    )

@@ -19,6 +19,7 @@ bronze, which the append then changes), and appended.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,13 +106,22 @@ def first_load_wins(records: DataFrame, loads: DataFrame) -> DataFrame:
     return stamped.join(winners, same, "left_semi")
 
 
+def rows_by_load(scan: DataFrame, loads: DataFrame, bronze: DataFrame | None) -> DataFrame:
+    """The bronze rows that the records in ``scan`` add to ``bronze``, with the load of each in ``pull_id``."""
+    kept = first_load_wins(new_records(dedupe_records(scan), bronze), loads)
+    return kept.select("pull_id", *[F.col(c).cast(BRONZE_SCHEMA[c].dataType) for c in BRONZE_COLUMNS])
+
+
 def records_to_append(pages: DataFrame, bronze: DataFrame | None, page_size: int = PAGE_SIZE) -> DataFrame:
     """The bronze rows the loads in ``pages`` add to ``bronze`` (None when it does not exist)."""
-    loads = stamp_load_day(pages)
-    distinct = dedupe_records(paged_scan(pages, page_size))
-    unseen = new_records(distinct, bronze)
-    kept = first_load_wins(unseen, loads)
-    return kept.select(*[F.col(c).cast(BRONZE_SCHEMA[c].dataType) for c in BRONZE_COLUMNS])
+    return rows_by_load(paged_scan(pages, page_size), stamp_load_day(pages), bronze).select(BRONZE_COLUMNS)
+
+
+def stored_ids(spark: SparkSession, bronze_path: str, archive: DataFrame | None = None) -> DataFrame | None:
+    """Incident ids of the bronze table and of an archive with earlier rows; None without either."""
+    bronze = read_table_if_exists(spark, bronze_path, BRONZE_SCHEMA)
+    parts = [part.select("incident_id") for part in (bronze, archive) if part is not None]
+    return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 @dataclass
@@ -122,16 +132,19 @@ class IngestResult:
     report: WriteReport
 
 
-def incremental_ingest(pages: DataFrame, bronze_path: str, page_size: int = PAGE_SIZE) -> IngestResult:
+def incremental_ingest(
+    pages: DataFrame, bronze_path: str, page_size: int = PAGE_SIZE, archive: DataFrame | None = None
+) -> IngestResult:
     """Append to the bronze table at ``bronze_path`` every new record of the loads in ``pages``.
 
+    ``archive`` holds earlier bronze rows that are stored elsewhere: their ids count as stored.
+
     A missing table is created (the first run stores every load's records once per
     id); an unreadable table fails the run. An empty result writes nothing. Running
     again over the same loads appends nothing.
     """
     spark = pages.sparkSession
-    stored = read_table_if_exists(spark, bronze_path, BRONZE_SCHEMA)
-    rows = stable(records_to_append(pages, stored, page_size))
+    rows = stable(records_to_append(pages, stored_ids(spark, bronze_path, archive), page_size))
     report = append_rows(rows, bronze_path)
     return IngestResult(rows, report)
 

@@ -1,10 +1,8 @@
 """Hourly call series: counts, key sets, time bounds, hour grids and gold tables.
 
 Gold is one row per series key and hour. The counts are one partial-then-final
-aggregate over silver; the key set and the time bounds are derived from those
-counts. Each of these references scans the silver columns that it needs. The
-counts leave their aggregate hash-partitioned on (keys, hour), which is exactly
-what the gap-fill join needs, so only the grid side of that join is shuffled.
+aggregate over silver; the key set, the time bounds and the filled grid are derived
+from those counts. Callers store the counts first, so that silver is read once.
 
 The grid never depends on the number of calls: it is series times hours. Hours
 are generated from epoch-hour numbers (one day per row first, then the hours of
@@ -164,16 +162,18 @@ def gold_sparse(
     return before(hourly_counts(silver, keys, hour), as_of, hour)
 
 
-def _dense(
-    silver: DataFrame,
+def dense_counts(
+    counts: DataFrame,
     as_of: str | Column | None,
-    keys: Sequence[str],
-    hour: str,
-    product: bool,
+    keys: Sequence[str] = SERIES_KEYS,
+    hour: str = HOUR_COLUMN,
+    product: bool = False,
 ) -> DataFrame:
-    # Keys come from all counts, so a pair seen only with a null hour still gets a
-    # grid; the null-hour count itself matches no grid cell.
-    counts = hourly_counts(silver, keys, hour)
+    """Gap-filled gold from hourly counts, which are read for keys, bounds and cells.
+
+    Keys come from all counts, so a pair seen only with a null hour still gets a
+    grid; the null-hour count itself matches no grid cell.
+    """
     key_rows = key_product(counts, keys) if product else distinct_keys(counts, keys)
     grid = hour_grid(key_rows, counts, hour)
     if as_of is not None:
@@ -190,7 +190,7 @@ def gold_dense(
 ) -> DataFrame:
     """Gap-filled counts: every observed key combination and every hour of the global
     range before ``as_of`` (no cut when None), zeros included."""
-    return _dense(silver, as_of, keys, hour, product=False)
+    return dense_counts(hourly_counts(silver, keys, hour), as_of, keys, hour)
 
 
 def gold_dense_product(
@@ -200,7 +200,7 @@ def gold_dense_product(
     hour: str = HOUR_COLUMN,
 ) -> DataFrame:
     """As ``gold_dense`` over every combination of key values, including unseen pairs."""
-    return _dense(silver, as_of, keys, hour, product=True)
+    return dense_counts(hourly_counts(silver, keys, hour), as_of, keys, hour, product=True)
 
 
 def ordered_series(

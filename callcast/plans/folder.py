@@ -5,15 +5,11 @@ The folder holds the stored tables as Parquet (``call_records`` for bronze,
 ``district_bounds`` for shapes). Each job reads what it needs and returns the
 operator's DataFrame over the whole tables.
 
-Run dates come from the data unless given:
+Run dates are parameters. Their defaults are those of the stored snapshot: the day after
+its last load for gold, and the day of the newest page load for jobs that ingest it.
 
-* ``as_of`` of a refresh over stored bronze is the day stamp of the newest stored
-  row (the day its load stamped for the refresh that follows it);
-* ``today`` of ``closed_days`` is the date of that load, one day earlier;
-* the daily job runs on the date of the newest load it ingests.
-
-They are scalar subqueries, so no action runs while a plan is built. Jobs that
-write tables do so in a fresh folder under the session's shared folder.
+Calls are counted by hour once per job and stored in the session's shared folder, because
+gold needs the counts several times. Jobs that write tables do so in a fresh folder there.
 """
 
 from __future__ import annotations
@@ -21,12 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import clean, forecast, geo, ingest, reports, series
+from ..operators import backfill, clean, forecast, geo, gold_update, ingest, reports, series
+from ..schemas import SERIES_KEYS
 from ..sources import boundaries, pages
 from ..sources.tables import append_rows as append_table, read_table_if_exists, table_path
 from ..sources.tables import new_run_folder, overwrite_table, read_table, stable
 from ..streaming.silver import stream_clean as run_stream_clean
-from . import forecast_sql as sql_forecast
+from . import forecast_sql as sql_forecast, publish
 from .refresh import Workspace, read_silver, refresh_tables as run_refresh
 from .refresh import row_counts as stage_counts
 
@@ -34,6 +31,11 @@ BRONZE = "call_records"
 PAGES = "call_pages"
 FORECASTS = "call_forecasts"
 BOUNDS = "district_bounds"
+BACKFILL = "backfill_pages"
+
+RUN_DATE = "2026-05-28"
+LAST_LOAD_DATE = "2026-05-27"
+NEXT_RUN_DATE = "2026-05-30"
 
 
 def _bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,13 +46,9 @@ def _silver(spark: SparkSession, folder: str) -> DataFrame:
     return clean.clean_calls(_bronze(spark, folder))
 
 
-def _date(value: str | Column | None, default: Column) -> str | Column:
-    return default if value is None else value
-
-
-def stored_as_of(bronze: DataFrame) -> Column:
-    """Day stamp of the newest stored row, as a date (scalar subquery)."""
-    return bronze.select(F.to_date(F.max("day"))).scalar()
+def _counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls per series and hour over all of silver, computed once and stored."""
+    return stable(series.hourly_counts(_silver(spark, folder)))
 
 
 def latest_load_date(pages_df: DataFrame) -> Column:
@@ -106,44 +104,39 @@ def time_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def grid_observed(spark: SparkSession, folder: str) -> DataFrame:
     """Every hour of the range for each observed pair."""
-    return series.grid_observed(_silver(spark, folder))
+    counts = _counts(spark, folder)
+    return series.hour_grid(series.distinct_keys(counts), counts)
 
 
 def grid_product(spark: SparkSession, folder: str) -> DataFrame:
     """Every hour of the range for every district and priority label."""
-    return series.grid_product(_silver(spark, folder))
+    counts = _counts(spark, folder)
+    return series.hour_grid(series.key_product(counts, SERIES_KEYS), counts)
 
 
 def gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly counts attached to the full hour grid of observed pairs, zeros included, no date cut."""
-    silver = _silver(spark, folder)
-    counts = series.hourly_counts(silver)
-    return series.gap_fill(series.grid_observed(silver), counts)
+    return series.dense_counts(_counts(spark, folder), as_of=None)
 
 
-def gold_sparse(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+def gold_sparse(spark: SparkSession, folder: str, as_of: str = RUN_DATE) -> DataFrame:
     """Production gold: non-empty hours before ``as_of``."""
-    bronze = _bronze(spark, folder)
-    return series.gold_sparse(clean.clean_calls(bronze), _date(as_of, stored_as_of(bronze)))
+    return series.gold_sparse(_silver(spark, folder), as_of)
 
 
-def gold_dense(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+def gold_dense(spark: SparkSession, folder: str, as_of: str = RUN_DATE) -> DataFrame:
     """Gap-filled gold over observed pairs, before ``as_of``."""
-    bronze = _bronze(spark, folder)
-    return series.gold_dense(clean.clean_calls(bronze), _date(as_of, stored_as_of(bronze)))
+    return series.dense_counts(_counts(spark, folder), as_of)
 
 
-def gold_dense_product(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+def gold_dense_product(spark: SparkSession, folder: str, as_of: str = RUN_DATE) -> DataFrame:
     """Gap-filled gold over every district and priority combination, before ``as_of``."""
-    bronze = _bronze(spark, folder)
-    return series.gold_dense_product(clean.clean_calls(bronze), _date(as_of, stored_as_of(bronze)))
+    return series.dense_counts(_counts(spark, folder), as_of, product=True)
 
 
-def closed_days(spark: SparkSession, folder: str, today: str | None = None) -> DataFrame:
-    """Hourly counts without the hours of ``today`` (default: the newest load's date)."""
-    bronze = _bronze(spark, folder)
-    default = F.date_sub(stored_as_of(bronze), 1)
-    return series.closed_days(series.hourly_counts(clean.clean_calls(bronze)), _date(today, default))
+def closed_days(spark: SparkSession, folder: str, today: str = LAST_LOAD_DATE) -> DataFrame:
+    """Hourly counts without the hours of ``today`` and later."""
+    return series.closed_days(series.hourly_counts(_silver(spark, folder)), today)
 
 
 def ordered_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,10 +144,9 @@ def ordered_series(spark: SparkSession, folder: str) -> DataFrame:
     return series.ordered_series(gold_sparse(spark, folder))
 
 
-def row_counts(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+def row_counts(spark: SparkSession, folder: str, as_of: str = RUN_DATE) -> DataFrame:
     """Rows at each stage from bronze to dense gold."""
-    bronze = _bronze(spark, folder)
-    return stage_counts(bronze, _date(as_of, stored_as_of(bronze)))
+    return stage_counts(_bronze(spark, folder), as_of)
 
 
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,7 +255,7 @@ def stamp_load_day(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.stamp_load_day(_pages(spark, folder)).select("pull_id", "load_date", "day")
 
 
-def resume_date(spark: SparkSession, folder: str, as_of: str = "2026-05-28") -> DataFrame:
+def resume_date(spark: SparkSession, folder: str, as_of: str = RUN_DATE) -> DataFrame:
     """The date the next load re-reads from. Without a bronze table or stored calls it counts
     back from the run date ``as_of``, by default the first one after the stored snapshot."""
     return ingest.resume_date(spark, read_table_if_exists(spark, table_path(folder, BRONZE)), as_of)
@@ -275,6 +267,44 @@ def initial_load(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.initial_load(_pages(spark, folder), ws.bronze).rows
 
 
+def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that the page loads add to stored bronze, appended in a fresh folder beside it."""
+    target = Workspace(new_run_folder(spark, "incremental-ingest")).bronze
+    return ingest.incremental_ingest(_pages(spark, folder), target, archive=_bronze(spark, folder)).rows
+
+
+def backfill_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Older loads stored where complete, with a report of every load."""
+    target = Workspace(new_run_folder(spark, "backfill")).bronze
+    return backfill.backfill_loads(read_table(spark, folder, BACKFILL), target, archive=_bronze(spark, folder))
+
+
+def update_gold(spark: SparkSession, folder: str, as_of: str = NEXT_RUN_DATE) -> DataFrame:
+    """Hourly counts of stored bronze brought up to date with the page loads; the changed cells."""
+    ws = Workspace(new_run_folder(spark, "update-gold"))
+    gold_update.start_gold(hourly_counts(spark, folder), ws.gold)
+    return gold_update.update_gold(_pages(spark, folder), ws.bronze, ws.gold, as_of, archive=_bronze(spark, folder))
+
+
+def rejected_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows that silver leaves out, written to a quarantine table and counted per day and reason."""
+    out = f"{new_run_folder(spark, 'rejected')}/quarantine"
+    bronze = _bronze(spark, folder)
+    overwrite_table(clean.rejected_calls(bronze), out)
+    return clean.rejected_per_day(bronze, spark.read.parquet(out))
+
+
+def publish_tables(spark: SparkSession, folder: str, schema: str = "call_series", as_of: str = RUN_DATE) -> DataFrame:
+    """All stages published under qualified names; rows and hours of each table as read back."""
+    location = new_run_folder(spark, "published")
+    return stable(publish.published_ranges(publish.publish_tables(_bronze(spark, folder), schema, as_of, location)))
+
+
+def stored_forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored forecast held against the calls that came in, per series."""
+    return forecast.stored_forecast_errors(gold_dense(spark, folder), read_table(spark, folder, FORECASTS))
+
+
 def _bronze_source(folder: str) -> str:
     """Bronze as a stream source. File streams take folders or patterns, so that a pattern
     with one match covers a table stored as a single file as well as a folder of part files."""
@@ -288,22 +318,27 @@ def stream_clean(spark: SparkSession, folder: str) -> DataFrame:
     return read_silver(spark, ws.silver)
 
 
-def refresh_tables(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+def refresh_tables(spark: SparkSession, folder: str, as_of: str = RUN_DATE) -> DataFrame:
     """Silver, gold and forecast refreshed from stored bronze in a fresh folder; the forecast."""
     ws = Workspace(new_run_folder(spark, "refresh"))
-    day = _date(as_of, stored_as_of(_bronze(spark, folder)))
-    return run_refresh(spark, _bronze_source(folder), ws, day).forecast
+    return run_refresh(spark, _bronze_source(folder), ws, as_of).forecast
 
 
 # -------------------------------------------------------------------- dashboard
 
 
+def _sparse(spark: SparkSession, folder: str) -> DataFrame:
+    """Production gold computed once and stored, as the dashboard reads it."""
+    return stable(gold_sparse(spark, folder))
+
+
 def _actuals(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.dashboard_actuals(gold_sparse(spark, folder))
+    return reports.dashboard_actuals(_sparse(spark, folder))
 
 
-def _forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.dashboard_forecasts(read_table(spark, folder, FORECASTS), gold_sparse(spark, folder))
+def _forecasts(spark: SparkSession, folder: str, gold: DataFrame | None = None) -> DataFrame:
+    gold = _sparse(spark, folder) if gold is None else gold
+    return reports.dashboard_forecasts(read_table(spark, folder, FORECASTS), gold)
 
 
 def _selected(spark: SparkSession, folder: str, districts=reports.DEFAULT_DISTRICTS) -> DataFrame:
@@ -312,7 +347,7 @@ def _selected(spark: SparkSession, folder: str, districts=reports.DEFAULT_DISTRI
 
 def trailing_months(spark: SparkSession, folder: str) -> DataFrame:
     """The last two calendar months of stored gold."""
-    return reports.trailing_months(gold_sparse(spark, folder))
+    return reports.trailing_months(_sparse(spark, folder))
 
 
 def forecast_after_actuals(spark: SparkSession, folder: str) -> DataFrame:
@@ -432,12 +467,19 @@ def forecast_tail_by_priority(spark: SparkSession, folder: str) -> DataFrame:
 
 def area_chart_data(spark: SparkSession, folder: str) -> DataFrame:
     """Area chart rows for actuals and forecasts."""
-    return reports.area_chart_data(share_labels(spark, folder), forecast_tail_by_priority(spark, folder))
+    gold = _sparse(spark, folder)
+    actuals = reports.select_series(reports.dashboard_actuals(gold), reports.ALL_DISTRICTS)
+    totals = reports.priority_totals(actuals)
+    forecasts = reports.select_series(_forecasts(spark, folder, gold), reports.ALL_DISTRICTS)
+    tail = reports.forecast_tail_by_priority(totals, reports.forecast_priority_share(forecasts))
+    return reports.area_chart_data(reports.share_labels(reports.priority_share(totals)), tail)
 
 
 def line_chart_data(spark: SparkSession, folder: str) -> DataFrame:
     """Line chart rows: six-hour buckets of District 1's actuals and forecasts."""
-    return reports.line_chart_data(_selected(spark, folder), reports.select_series(_forecasts(spark, folder)))
+    gold = _sparse(spark, folder)
+    actuals = reports.select_series(reports.dashboard_actuals(gold), reports.DEFAULT_DISTRICTS)
+    return reports.line_chart_data(actuals, reports.select_series(_forecasts(spark, folder, gold)))
 
 
 # -------------------------------------------------------------------------- map

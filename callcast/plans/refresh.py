@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from ..operators.clean import clean_calls
 from ..operators.forecast import forecast_series
 from ..operators.ingest import incremental_ingest
-from ..operators.series import gold_dense, gold_sparse
-from ..schemas import SILVER_SCHEMA
-from ..sources.tables import WriteReport, overwrite_table, read_table_if_exists
+from ..operators.series import before, dense_counts, hourly_counts
+from ..schemas import COUNT_COLUMN, SILVER_SCHEMA
+from ..sources.tables import WriteReport, overwrite_table, read_table_if_exists, stable
 from ..streaming.silver import StreamReport, stream_clean
 
 
@@ -90,7 +90,8 @@ def refresh_tables(
     """Bring silver, gold and the forecast up to date with the bronze folder."""
     silver_report = stream_clean(spark, bronze_dir, workspace.silver, workspace.silver_checkpoint)
     silver = read_silver(spark, workspace.silver)
-    gold_report = overwrite_table(gold_dense(silver, as_of), workspace.gold)
+    counts = stable(hourly_counts(silver))
+    gold_report = overwrite_table(dense_counts(counts, as_of), workspace.gold)
     gold = spark.read.parquet(workspace.gold)
     forecast_report = overwrite_table(forecast_series(gold, days), workspace.forecast)
     return RefreshResult(
@@ -111,15 +112,19 @@ def daily_refresh_job(
 
 
 def row_counts(bronze: DataFrame, as_of: str | Column) -> DataFrame:
-    """Rows held at each stage: bronze, silver, sparse gold and dense gold."""
-    silver = clean_calls(bronze)
+    """Rows held at each stage: bronze, silver, sparse gold and dense gold.
+
+    Silver is counted by hour once; the last three figures come from those counts.
+    """
+    counts = stable(hourly_counts(clean_calls(bronze)))
+    rows = F.count(F.lit(1))
     stages = [
-        ("bronze", bronze),
-        ("silver", silver),
-        ("gold_sparse", gold_sparse(silver, as_of)),
-        ("gold_dense", gold_dense(silver, as_of)),
+        ("bronze", bronze, rows),
+        ("silver", counts, F.coalesce(F.sum(COUNT_COLUMN), F.lit(0))),
+        ("gold_sparse", before(counts, as_of), rows),
+        ("gold_dense", dense_counts(counts, as_of), rows),
     ]
-    frames = [df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("stage"), "rows") for name, df in stages]
+    frames = [df.agg(n.cast("long").alias("rows")).select(F.lit(name).alias("stage"), "rows") for name, df, n in stages]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

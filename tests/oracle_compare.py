@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ("call_records", "call_pages", "call_forecasts", "district_bounds")
+TABLES = ("backfill_pages", "call_records", "call_pages", "call_forecasts", "district_bounds")
 
 
 def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
@@ -34,7 +34,7 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
-    if hasattr(v, "item") and not isinstance(v, (list, dict)):
+    if hasattr(v, "item") and getattr(v, "ndim", 0) == 0:
         try:
             return v.item()
         except (ValueError, AttributeError):

@@ -10,7 +10,7 @@ from callcast.plans import folder
 from .oracle_compare import mismatches
 
 # Jobs that append to a copy of bronze are checked where that copy is staged.
-STAGED = {"incremental_ingest", "daily_refresh_job", "stream_ingest_pages"}
+STAGED = {"daily_refresh_job", "stream_ingest_pages"}
 
 JOBS = sorted(
     name[: -len("_SQL")].lower()
