@@ -1,7 +1,8 @@
 """Write token ids as raw binary shards with constant-time access by document key.
 
 Documents are sorted by key over all shards. A shard is two files: the ids of its documents,
-one after another, and an index. The index has a minimal perfect hash of the keys, and in
+one after another, and an index. An id takes two bytes if all ids of the vocabulary fit in
+them, else four. The index has a minimal perfect hash of the keys, and in
 each slot a fingerprint, to recognise keys that are absent, and the document's place.
 """
 
@@ -37,6 +38,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, *, end_id: i
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, name = encoder(tokenizer), f"shard-{TaskContext.get().partitionId():07d}"
+        width = 2 if max(encode.top, end_id) < 1 << 16 else 4
         files, path = open_folder(folder)
         files.create_dir(path)
         attempt = f"{path}/.{name}-{uuid.uuid4().hex}"
@@ -46,13 +48,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, *, end_id: i
                 keys.append(batch.column(0))
                 for _, _, data, bounds in text_blocks(batch.column(1)):
                     ids, offsets = encode(data, bounds)
-                    out.write(np.insert(ids, offsets[1:], end_id).astype("<u4").tobytes())
+                    out.write(np.insert(ids, offsets[1:], end_id).astype(f"<u{width}").tobytes())
                     sizes.append(np.diff(offsets) + 1)
         if not sizes:
             files.delete_file(f"{attempt}.bin")
             return
         found = pa.chunked_array(keys).combine_chunks()
-        content = _index(found, np.concatenate(sizes))
+        content = _index(found, np.concatenate(sizes), width)
         with files.open_output_stream(f"{attempt}.idx") as out:
             out.write(content)
         for end in ("bin", "idx"):
@@ -71,7 +73,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, *, end_id: i
     return shards
 
 
-def _index(keys: pa.Array, sizes: np.ndarray) -> bytes:
+def _index(keys: pa.Array, sizes: np.ndarray, width: int) -> bytes:
     """The index file: keys and places in order, and the slots of the perfect hash."""
     missing, values = keys.null_count, keys.drop_null().to_numpy(zero_copy_only=False).astype(np.int64)
     distinct, first = np.unique(values.view(np.uint64), return_index=True)
@@ -82,7 +84,7 @@ def _index(keys: pa.Array, sizes: np.ndarray) -> bytes:
     places[slots] = missing + first
     levels = {f"{kind}{i}": x for kind, xs in (("bits", table.bits), ("ranks", table.ranks)) for i, x in enumerate(xs)}
     out = io.BytesIO()
-    np.savez(out, missing=missing, keys=values, starts=np.append(0, np.cumsum(sizes)), prints=prints, places=places, sizes=np.array(table.sizes, np.int64), **levels)
+    np.savez(out, width=width, missing=missing, keys=values, starts=np.append(0, np.cumsum(sizes)), prints=prints, places=places, sizes=np.array(table.sizes, np.int64), **levels)
     return out.getvalue()
 
 
@@ -98,7 +100,7 @@ class Shard:
         self.path = f"{path}/{name}.bin"
         with self.files.open_input_file(f"{path}/{name}.idx") as source:
             index = np.load(io.BytesIO(source.read()))
-            self.missing, self.keys, self.starts = int(index["missing"]), index["keys"], index["starts"]
+            self.width, self.missing, self.keys, self.starts = int(index["width"]), int(index["missing"]), index["keys"], index["starts"]
             self.prints, self.places = index["prints"], index["places"]
             sizes = index["sizes"].tolist()
             self.table = PerfectHash(sizes, *([index[f"{kind}{i}"] for i in range(len(sizes))] for kind in ("bits", "ranks")))
@@ -114,8 +116,9 @@ class Shard:
     def read(self, first: int, end: int) -> np.ndarray:
         """Ids of the documents from place ``first`` up to ``end``."""
         with self.files.open_input_file(self.path) as source:
-            source.seek(int(self.starts[first]) * 4)
-            return np.frombuffer(source.read(int(self.starts[end] - self.starts[first]) * 4), "<u4")
+            source.seek(int(self.starts[first]) * self.width)
+            ids = source.read(int(self.starts[end] - self.starts[first]) * self.width)
+        return np.frombuffer(ids, f"<u{self.width}").astype("<u4", copy=False)
 
 
 def read_token_files(spark: SparkSession, folder: str, shards: list[dict]) -> DataFrame:

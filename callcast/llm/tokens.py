@@ -14,6 +14,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain_specials
         self.remembered = remembered
+        self.top = max(self.tokenizer.get_vocab().values())
         self.line_break = (self._ids("\n") or [0])[0]
         self.model = self.tokenizer.model
         self.folds = self._ids("A") == self._ids("a")
@@ -62,11 +64,13 @@ class Encoder:
         """Ids of a Latin word, after one blank or none, straight from the merges; None for anything else."""
         text = piece.decode()
         word = text.removeprefix(" ")
+        if not word.isalpha():
+            return None
         if self.folds:
             word = word.lower()
-        if not word.isalpha() or max(word) >= "\u0250":
-            return None
         if not word.isascii():
+            if max(word) >= "\u0250":
+                return None
             word = word.encode().decode("latin-1").translate(_BYTES)
         if text[0] == " " and not self.drops_space:
             word = _BYTES[0x20] + word
@@ -91,32 +95,34 @@ class Encoder:
         starts = np.flatnonzero(cut)
         offsets = np.append(starts, len(data)).astype(np.int32)
         pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
-        if len(self.known) > self.remembered:
+        if len(self.known) > self.remembered or len(self.ids) > 16 * self.remembered:
             self._forget()
         slots = self._encode(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
         begins = np.frombuffer(self.starts, np.int64)
-        lengths = begins[slots + 1] - begins[slots]
+        first = begins[slots]
+        lengths = begins[slots + 1] - first
         ends = np.cumsum(lengths)
-        take = np.repeat(begins[slots] - (ends - lengths), lengths) + np.arange(ends[-1])
-        ids = np.frombuffer(self.ids, np.uint32)[take]
+        ids = np.frombuffer(self.ids, np.uint32)
+        take = np.repeat((first - (ends - lengths)).astype(np.int32), lengths)
+        take += np.arange(ends[-1], dtype=np.int32)
+        ids = ids.take(take)
         del begins
         return ids, np.append(0, ends)[np.searchsorted(starts, bounds)]
 
     def _encode(self, pieces: list[bytes]) -> np.ndarray:
-        slots = [self.known.get(piece, -1) for piece in pieces]
+        slots = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
         rest = []
-        for i, slot in enumerate(slots):
-            if slot < 0:
-                ids = self._word(pieces[i]) if self.direct and len(pieces[i]) <= 64 else None
-                if ids is None:
-                    rest.append(i)
-                else:
-                    slots[i] = self._remember(pieces[i], ids)
+        for i in np.flatnonzero(slots < 0).tolist():
+            ids = self._word(pieces[i]) if self.direct and len(pieces[i]) <= 64 else None
+            if ids is None:
+                rest.append(i)
+            else:
+                slots[i] = self._remember(pieces[i], ids)
         for at in range(0, len(rest), 20_000):
             part = rest[at : at + 20_000]
             for i, found in zip(part, self.tokenizer.encode_batch_fast([pieces[i].decode() for i in part], add_special_tokens=False), strict=True):
                 slots[i] = self._remember(pieces[i], found.ids)
-        return np.array(slots, np.int64)
+        return slots
 
     def _remember(self, piece: bytes, ids: list[int]) -> int:
         self.ids.extend(ids)
