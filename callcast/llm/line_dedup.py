@@ -83,16 +83,17 @@ class _Shard:
         return np.where((slots >= 0) & (self.prints[slots] == keys), self.counts[slots], 0)
 
 
-def drop_shared_lines(docs: DataFrame, *, min_docs: int = 10, min_chars: int = 1, text: str = "text", pass_bytes: int = 64 << 20) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, *, min_docs: int = 10, min_chars: int = 1, text: str = "text", pass_bytes: int = 64 << 20, counted: DataFrame | None = None) -> DataFrame:
     """``docs`` without the lines whose key stands in at least ``min_docs`` documents.
 
     A line's key is the line without white space at its ends and with A-Z in lower case; keys
     of fewer than ``min_chars`` characters are kept. Other lines stay as they are. Adds
     n_lines, the lines before dropping, and n_dropped, in place of columns so called. A null
     or empty text is one empty line. Repeated rows count as documents of their own.
-    ``pass_bytes`` bounds the part of the index that is sent to the tasks at once.
+    ``pass_bytes`` bounds the part of the index that is sent to the tasks at once. Lines are
+    counted in the documents of ``counted``, if given, and dropped from ``docs``.
     """
-    lines = stored(shared_lines(docs, min_docs=min_docs, min_chars=min_chars, text=text), "shared-lines")
+    lines = stored(shared_lines(docs if counted is None else counted, min_docs=min_docs, min_chars=min_chars, text=text), "shared-lines")
     shards = max(1, -(-lines.count() // SHARD_LINES))
     index = stored(build_index(lines, shards), "line-index")
     at_once = max(1, pass_bytes // (14 * SHARD_LINES))

@@ -28,15 +28,29 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     return repetition.measure_repetition(docs).where("kept").select(docs.columns)
 
 
+def _near_copies(docs: DataFrame) -> DataFrame:
+    """Documents (a) with a similarity of 0.8 or more on five-word shingles to others, and the first of each group (b)."""
+    return ngram_join.link_documents(docs, size=5, threshold=0.8)
+
+
 def shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that ten or more documents share, and documents that have no others."""
-    return _same_columns(line_dedup.drop_shared_lines(docs, min_docs=10), docs).where("text <> ''")
+    """Drop lines that ten or more different documents share, and documents that have no others.
+
+    Near copies count as one document. Their common lines would go from all of them otherwise,
+    and nothing would be left of the text that the next stage keeps once.
+    """
+    texts = docs.select("doc_id", "text", F.col("text").alias("whole"))
+    sharing = line_dedup.drop_shared_lines(texts, min_docs=10).where("n_dropped > 0")
+    sharing = stored(sharing.select("doc_id", F.col("whole").alias("text")), "sharing-texts")
+    copies = _near_copies(sharing)
+    different = sharing.join(copies, sharing["doc_id"] == copies["a"], "left_anti")
+    return _same_columns(line_dedup.drop_shared_lines(docs, min_docs=10, counted=different), docs).where("text <> ''")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group with a similarity of 0.8 or more on five-word shingles."""
-    linked = ngram_join.link_documents(docs, size=5, threshold=0.8)
-    return docs.join(linked, docs["doc_id"] == linked["a"], "left_anti")
+    """Keep one document of each group of near copies."""
+    copies = _near_copies(docs)
+    return docs.join(copies, docs["doc_id"] == copies["a"], "left_anti")
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
