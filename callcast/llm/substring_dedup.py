@@ -82,11 +82,11 @@ def shared_anchors(docs: DataFrame, length: int) -> DataFrame:
                 doc = ids[row + text]
                 settled, _ = _settle(name, whole, doc)
                 at = (first - bounds[text]) * length + last - first
-                columns = [name.view(np.int64), (whole >> np.uint64(32)).astype(np.uint32).view(np.int32), doc, at, settled]
+                columns = [name.view(np.int64), whole.view(np.int64), doc, at, settled]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["name", "whole", "id", "at", "settled"])
 
     def share(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _together(batches, [("name", pa.int64()), ("whole", pa.int32()), ("id", pa.int64()), ("at", pa.int64()), ("settled", pa.bool_())]):
+        for rows in _together(batches, [("name", pa.int64()), ("whole", pa.int64()), ("id", pa.int64()), ("at", pa.int64()), ("settled", pa.bool_())]):
             name, whole, doc, at, settled = (np.array(c) for c in rows.columns)
             open_ = np.flatnonzero(~settled)
             covered, mixed = _settle(name[open_], whole[open_], doc[open_])
@@ -95,7 +95,7 @@ def shared_anchors(docs: DataFrame, length: int) -> DataFrame:
             keep[open_[mixed]] = True
             yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (doc, at, name, settled)], ["id", "at", "name", "settled"])
 
-    ranked = docs.mapInArrow(rank, "name long, whole int, id long, at long, settled boolean")
+    ranked = docs.mapInArrow(rank, "name long, whole long, id long, at long, settled boolean")
     return ranked.repartition("name").mapInArrow(share, "id long, at long, name long, settled boolean")
 
 

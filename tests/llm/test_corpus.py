@@ -97,6 +97,14 @@ def test_substring_dedup(docs):
         assert (got[i]["n_bytes"], got[i]["n_removed"]) == (len(raw), len(gone))
 
 
+def test_strings_whose_surroundings_have_half_equal_hashes(spark):
+    texts = ["uklknjwfquiduhfvmihywiiunriixmdbwrqzwqpumarxswogvs", "lcpbttwvjypfwjhevihywiiunriixmdbwwrseumoqvcvbipjhy"]
+    _, _, name, whole = substring_dedup.anchors(np.frombuffer("".join(texts).encode(), np.uint8), np.array([0, 50, 100]), 50)
+    assert name[0] == name[1] and whole[0] != whole[1] and whole[0] >> np.uint64(32) == whole[1] >> np.uint64(32)
+    rows = substring_dedup.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r["n_removed"] for r in rows] == [0, 0]
+
+
 def test_decontamination_alone_and_in_passes(spark, docs):
     items = spark.createDataFrame([(1, _LONG[100:400]), (2, "Shared line"), (3, None), (4, "..."), (5, _LONG[300:500])], "item_id long, text string")
     found = decontamination.find_contamination(docs, items)
