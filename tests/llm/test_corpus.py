@@ -86,6 +86,17 @@ def test_ngram_join(docs):
     assert {i: (r["n_ngrams"], r["component_id"]) for i, r in got.items()} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+@pytest.mark.parametrize("size", [4, 8, 12])
+def test_ngram_join_misses_no_link_of_small_sets(size):
+    texts = [" ".join(f"w{i}x{k}" for k in range(n)) for n in (size, min(size * 5 // 4, 14)) for i in range(3000)]
+    data = [t.encode() for t in texts]
+    bounds = np.cumsum([0, *map(len, data)])
+    hashes, first = ngram_join.ngram_sets(np.frombuffer(b"".join(data), np.uint8), bounds, 1)
+    parts, sets, _ = ngram_join._parts(hashes, first, 0.8)
+    one, other = ({(p, s % 3000) for p, s in zip(parts.tolist(), sets.tolist(), strict=True) if s // 3000 == k} for k in (0, 1))
+    assert len({s for _, s in one & other}) == 3000
+
+
 def test_substring_dedup(docs):
     got, seen = _by_id(substring_dedup.remove_repeats(docs)), set()
     for i, text in enumerate(TEXTS):
