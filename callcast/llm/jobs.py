@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callcast.llm import chat_format, decontamination, line_dedup, ngram_join, packing, personal_data, repetition, substring_dedup, token_files, toxicity
+from callcast.llm import chat_format, decontamination, line_dedup, ngram_join, packing, periodic_runs, personal_data, prefix_trie, repetition, substring_dedup, token_files, toxicity, warc
 from callcast.sources.tables import new_run_folder, read_table
 
 
@@ -106,3 +106,38 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages of fifty bytes or more that earlier documents have too."""
     kept = substring_dedup.remove_repeats(read_table(spark, folder, "documents"), length=50)
     return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of conversations, with what a cache of it saves and which ones end there."""
+    trie = prefix_trie.build_trie(turns, conversations)
+    nodes = trie.nodes.join(prefix_trie.digest_ends(trie.ends), "node", "left")
+    ends = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"), ends)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives; return each page as read back from them."""
+    target = new_run_folder(spark, "archives")
+    names = warc.write_archives(read_table(spark, folder, "pages"), target)
+    read = warc.read_archives(spark, target, names).where("problem is null")
+    return read.select(
+        warc.page_key("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), warc.page_key("refers_to").alias("refers_to")
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in every document, the strongest one, and the text without their repeats."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n"))), "")
+    best = F.col("strongest")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.start",
+        "strongest.length",
+        "strongest.period",
+        F.floor(best["length"] * 1000 / best["period"]).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
