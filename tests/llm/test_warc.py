@@ -63,7 +63,7 @@ def test_records_behind_damage_are_recovered(spark, scratch, packed):
     records[5] = records[5][:-9] + bytes([records[5][-9] ^ 0xFF]) + records[5][-8:]
     records[9] = b"stray \x1f\x8b\x08 WARC/1.1 bytes" + records[9]
     records[20] = records[20][:100]
-    records[21] = records[21][len(records[21]) // 2 :]
+    records[21] = records[21][-30:]
     records[39] = records[39][:-9]
     with open(os.path.join(scratch, "damaged.warc"), "wb") as file:
         file.write(b"".join(records))
