@@ -175,7 +175,7 @@ class _Archive:
         version, *lines = lines.decode("utf-8", "replace").split("\r\n")
         head = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
         length = head.get("content-length", "")
-        if not version.startswith("WARC/1.") or not length.isdecimal():
+        if not re.fullmatch(r"WARC/1\.[0-9]", version) or not length.isdecimal():
             raise _Damaged("header")
         if len(block) != int(length) + 4 or not block.endswith(b"\r\n\r\n"):
             raise _Damaged("length")
