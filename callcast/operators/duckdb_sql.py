@@ -517,3 +517,62 @@ SELECT 'bronze' AS stage, count(*) AS rows, date_trunc('hour', make_timestamp(mi
 UNION ALL SELECT 'silver', count(*), min(called_at_hour), max(called_at_hour) FROM ({_silver()})
 UNION ALL SELECT 'gold', count(*), min(called_at_hour), max(called_at_hour) FROM ({GOLD_DENSE_SQL})
 UNION ALL SELECT 'forecast', count(*), min(called_at_hour), max(called_at_hour) FROM ({FORECAST_SERIES_SQL})"""
+
+# ------------------------------------------- the source itself, alerts, corrections
+
+READ_SOURCE_SQL = """
+WITH due AS (SELECT pull_id, max(reported_count) AS total, unnest(range(0, max(reported_count) + 2000, 2000)) AS result_offset
+             FROM backfill_pages GROUP BY pull_id),
+answers AS (SELECT pull_id, result_offset,
+                   row_number() OVER (PARTITION BY pull_id, result_offset ORDER BY requested_at, page_id) AS attempt,
+                   CASE WHEN http_status = 200 AND json_valid(body) AND json_type(json_extract(body, '$.features')) = 'ARRAY'
+                        THEN json_array_length(body, '$.features') END AS records
+            FROM backfill_pages),
+asked AS (SELECT d.*, coalesce(min(a.attempt) FILTER (a.records IS NOT NULL), max(a.attempt), 0) AS attempts,
+                 min_by(a.records, a.attempt) FILTER (a.records IS NOT NULL) AS records
+          FROM due d LEFT JOIN answers a USING (pull_id, result_offset) GROUP BY ALL)
+SELECT pull_id, result_offset, attempts, records,
+       bool_and(result_offset >= total OR coalesce(records, -1) >= least(2000, total - result_offset)) OVER (PARTITION BY pull_id) AS delivered
+FROM asked"""
+
+STREAM_REFRESH_SQL = f"""WITH {_DAILY_BRONZE}, {_gold_ctes("bronze_after", "'2026-05-30'")}
+SELECT * FROM sparse"""
+
+SURGE_HOURS_SQL = f"""WITH {_DAILY_BRONZE}, {_gold_ctes("bronze_after", "'2026-05-30'")}
+SELECT council_district, priority, called_at_hour, s.call_count, f.call_count_forecast, f.call_count_forecast_upper
+FROM sparse s JOIN ({FORECAST_INTERVAL_SQL}) f USING (council_district, priority, called_at_hour)
+WHERE s.call_count > f.call_count_forecast_upper"""
+
+_VALUES = ", ".join(
+    f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END AS {name}" if name in ("council_district", "longitude", "latitude") or name.endswith("_minutes") else name
+    for name in _RECORD_COLUMNS.split(", ")
+)
+
+REVISED_CALLS_SQL = f"""WITH {_SCAN_CTES.format(stored='call_records').replace("$.features') AS JSON[])) AS f FROM chosen", "$.features') AS JSON[])) AS f, generate_subscripts(CAST(json_extract(body, '$.features') AS JSON[]), 1) AS place FROM chosen").replace("SELECT pull_id, result_offset,", "SELECT pull_id, result_offset, place,")},
+newest AS (SELECT s.*, strftime(l.load_date + 1, '%Y-%m-%d') AS day
+           FROM scan s JOIN loads l USING (pull_id) WHERE incident_id IN (SELECT incident_id FROM call_records)
+           QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY l.started DESC, pull_id DESC, result_offset DESC, place DESC) = 1),
+changed AS (SELECT {_VALUES} FROM newest EXCEPT SELECT {_VALUES} FROM call_records)
+SELECT incident_id, called_at, priority, council_district, day, call_code, call_description, category, officer_initiated, zip_code,
+       neighborhood, block_address, longitude, latitude, intake_minutes, dispatch_minutes, travel_minutes, total_response_minutes
+FROM newest WHERE incident_id IN (SELECT incident_id FROM changed)"""
+
+RECOVER_DISTRICTS_SQL = f"""
+WITH rings AS (SELECT objectid, properties.District AS district, unnest(geometry.coordinates) AS ring
+               FROM district_bounds WHERE geometry IS NOT NULL AND properties.District IS NOT NULL),
+edges AS (SELECT objectid, district, unnest(ring[:-2]) AS a, unnest(ring[2:]) AS b FROM rings),
+lost AS (SELECT row_number() OVER () AS n, *, radians(longitude) * {_EARTH_RADIUS} AS x,
+                ln(tan(radians(latitude) / 2 + pi() / 4)) * {_EARTH_RADIUS} AS y
+         FROM call_records
+         WHERE priority BETWEEN '1' AND '5' AND NOT coalesce(council_district BETWEEN 1 AND 7 AND NOT isnan(council_district), false)
+           AND NOT isnan(longitude) AND NOT isnan(latitude)),
+held AS (SELECT n, objectid, district FROM lost JOIN edges
+           ON (a[2] > y) <> (b[2] > y) AND x < (b[1] - a[1]) * (y - a[2]) / (b[2] - a[2]) + a[1]
+         GROUP BY ALL HAVING count(*) % 2 = 1),
+placed AS (SELECT n, min_by(district, objectid) AS district FROM held GROUP BY n)
+SELECT incident_id, called_at, 'P' || priority AS priority, p.district AS council_district,
+       day, call_code, call_description, category, officer_initiated, zip_code, neighborhood, block_address, longitude, latitude,
+       intake_minutes, dispatch_minutes, travel_minutes, total_response_minutes,
+       make_timestamp(called_at * 1000) AS called_at_timestamp, CAST(make_timestamp(called_at * 1000) AS DATE) AS called_at_date,
+       date_trunc('hour', make_timestamp(called_at * 1000)) AS called_at_hour
+FROM lost JOIN placed p USING (n)"""

@@ -267,3 +267,13 @@ def stored_forecast_errors(gold: DataFrame, forecasts: DataFrame) -> DataFrame:
         F.avg(F.abs(calls - F.col(FORECAST_COLUMN))).alias("mae"),
         F.sum(F.when(covered, 0).otherwise(calls)).alias("uncovered_calls"),
     )
+
+
+def surge_hours(gold: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Hours with more calls than the upper bound of a ``forecast_interval`` made before them.
+
+    ``gold`` holds the hours that have calls. Hours and series without a forecast give no row.
+    """
+    upper = f"{FORECAST_COLUMN}_upper"
+    matched = gold.join(forecast, [*SERIES_KEYS, HOUR_COLUMN]).where(F.col(COUNT_COLUMN) > F.col(upper))
+    return matched.select(*SERIES_KEYS, HOUR_COLUMN, COUNT_COLUMN, FORECAST_COLUMN, upper)

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geo import reproject_rings
-from ..functions.labels import district_color, shape_district
+from ..functions.geo import holds_point, lonlat_to_mercator, reproject_rings, ring_edges
+from ..functions.labels import district_color, priority_code, shape_district
+from ..schemas import SILVER_SCHEMA
 from ..sources.boundaries import boundary_scan
+from .clean import event_time_columns, rejected_calls
 
 
 def reproject_boundaries(bounds: DataFrame) -> DataFrame:
@@ -52,3 +54,22 @@ def district_map_features(matched: DataFrame, colors: dict[str, str] | None = No
         district_color(F.col("District"), colors).alias("district_color"),
         feature.alias("feature"),
     )
+
+
+def recover_districts(bronze: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Silver rows for the calls that silver leaves out only because their district is unusable.
+
+    A call gets the district whose shape holds its location; of several shapes the one with the
+    smallest objectid counts. Calls outside all shapes or without a location stay out. The
+    shapes of a city are few, so they are gathered into one value that every task tests its
+    own calls against, and no call is shuffled.
+    """
+    usable = boundary_scan(bounds).where(F.col("geometry").isNotNull() & F.col("District").isNotNull())
+    shape = F.struct("objectid", "District", ring_edges(F.col("geometry.coordinates")).alias("edges"))
+    shapes = usable.agg(F.array_sort(F.collect_list(shape))).scalar()
+    located = rejected_calls(bronze).where("reason = 'district' AND NOT isnan(longitude) AND NOT isnan(latitude)")
+    x, y = lonlat_to_mercator(F.col("longitude"), F.col("latitude"))
+    placed = located.withColumns({"_x": x, "_y": y, "_shapes": shapes}).where("_x IS NOT NULL AND _y IS NOT NULL")
+    holding = F.filter("_shapes", lambda s: holds_point(s["edges"], F.col("_x"), F.col("_y")))
+    found = placed.withColumns({"council_district": F.get(holding, F.lit(0))["District"], "priority": priority_code(F.col("priority"))})
+    return event_time_columns(found.where("council_district IS NOT NULL")).select(SILVER_SCHEMA.names)

@@ -1,39 +1,33 @@
-"""Hourly counts that grow by load, so that stored calls are never counted again.
+"""Hourly counts that grow with each load, so that stored calls are never counted again.
 
-The table holds counts per series, hour and load: one partition per load, and one with the
-counts it started from. A cell's count is the sum over its partitions. New loads only add
-partitions, and a retried run replaces its own, so it counts no call twice.
+New calls are appended to bronze first, where an id is stored once. A stream over bronze then
+adds what it hasn't counted yet. Both steps take up where they stopped: after a stop at any
+point, the next run leaves gold equal to the counts of all bronze rows, whichever loads it brings.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..schemas import BRONZE_COLUMNS, COUNT_COLUMN, GOLD_SCHEMA, HOUR_COLUMN, SERIES_KEYS
-from ..sources.pages import PAGE_SIZE, paged_scan
-from ..sources.tables import append_rows, stable
+from ..schemas import BRONZE_SCHEMA, COUNT_COLUMN
+from ..sources.pages import PAGE_SIZE
+from ..sources.stores import Folder
+from ..sources.tables import stable
+from ..streaming.gold import BATCH, CELL, read_parts, start_counts, stream_counts, sum_parts
 from .clean import clean_calls
-from .ingest import rows_by_load, stamp_load_day, stored_ids
-from .series import before, hourly_counts
-
-CELL = [*SERIES_KEYS, HOUR_COLUMN]
-PARTITIONED_SCHEMA = T.StructType([*GOLD_SCHEMA.fields, T.StructField("load", T.StringType())])
+from .ingest import incremental_ingest
+from .series import before
 
 
 def start_gold(counts: DataFrame, gold_path: str) -> None:
-    """Create the table from the hourly counts of the calls stored so far."""
-    counts.withColumn("load", F.lit("start")).write.partitionBy("load").parquet(gold_path)
-
-
-def _cells(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(CELL).agg(F.sum(COUNT_COLUMN).alias(COUNT_COLUMN))
+    """Create the table from the hourly counts of the calls stored so far outside its bronze table."""
+    start_counts(counts, gold_path)
 
 
 def read_gold(spark: SparkSession, gold_path: str, as_of: str | Column) -> DataFrame:
     """Production gold: the counts of all hours before ``as_of`` that have calls."""
-    return before(_cells(spark.read.schema(PARTITIONED_SCHEMA).parquet(gold_path)), as_of)
+    return before(sum_parts(read_parts(spark, gold_path)), as_of)
 
 
 def update_gold(
@@ -44,27 +38,20 @@ def update_gold(
     page_size: int = PAGE_SIZE,
     archive: DataFrame | None = None,
 ) -> DataFrame:
-    """Ingest the loads in ``pages`` and add their calls to gold; the cells that changed.
+    """Ingest the loads in ``pages`` and add all bronze rows not yet counted to gold; the cells that changed.
 
-    Gold is written before bronze: a run that stops in between finds the same new rows when
-    it is run again over the same loads, and replaces what it wrote. Hours from ``as_of`` on
-    are stored too, for later readers, but not reported.
+    ``archive`` holds earlier bronze rows that are stored elsewhere; gold was started with their
+    counts. Hours from ``as_of`` on are stored too, for later readers, but not reported.
 
     Columns: the series keys, called_at_hour, old_count (0 for a new cell) and new_count.
     """
     spark = pages.sparkSession
-    stored = stored_ids(spark, bronze_path, archive)
-    rows = stable(rows_by_load(paged_scan(pages, page_size), stamp_load_day(pages), stored))
-    load = F.col("pull_id").cast("string").alias("load")
-    added = stable(hourly_counts(clean_calls(rows).select("*", load), [*SERIES_KEYS, "load"]))
-
-    parts = spark.read.schema(PARTITIONED_SCHEMA).parquet(gold_path)
-    earlier = _cells(parts.join(added.select("load").distinct(), "load", "left_anti"))
-    new = before(_cells(added), as_of).withColumnRenamed(COUNT_COLUMN, "_new")
-    old = F.coalesce(F.col(COUNT_COLUMN), F.lit(0))
-    changes = stable(
-        new.join(earlier, CELL, "left").select(*CELL, old.alias("old_count"), (old + F.col("_new")).alias("new_count"))
+    incremental_ingest(pages, bronze_path, page_size, archive)
+    calls = clean_calls(Folder(bronze_path).read_stream(spark, BRONZE_SCHEMA))
+    report = stream_counts(calls, gold_path, f"{gold_path}/_counted")
+    parts = before(read_parts(spark, gold_path), as_of)
+    added = F.col(BATCH).isin([str(batch) for batch in report.batch_ids])
+    cells = parts.groupBy(CELL).agg(
+        F.sum(F.when(~added, F.col(COUNT_COLUMN)).otherwise(0)).alias("old_count"), F.sum(COUNT_COLUMN).alias("new_count")
     )
-    added.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(gold_path)
-    append_rows(rows.select(BRONZE_COLUMNS), bronze_path)
-    return changes
+    return stable(cells.where("new_count > old_count"))

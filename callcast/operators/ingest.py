@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import utc_date, utc_date_from_millis
 from ..schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, RECORD_COLUMNS
-from ..sources.pages import PAGE_SIZE, paged_scan
+from ..sources.pages import PAGE_SIZE, paged_scan, records_in_order
 from ..sources.tables import WriteReport, append_rows, read_table_if_exists, stable
 
 FIRST_LOAD_DAYS = 90
@@ -155,3 +155,26 @@ def initial_load(pages: DataFrame, bronze_path: str, page_size: int = PAGE_SIZE)
     if read_table_if_exists(spark, bronze_path) is not None:
         raise ValueError(f"bronze table already exists at {bronze_path}")
     return incremental_ingest(pages, bronze_path, page_size)
+
+
+def revised_calls(pages: DataFrame, bronze: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The newest version of every stored call that the loads in ``pages`` bring with other values.
+
+    Bronze keeps what was stored first, so changes of the source show up only here. The newest
+    version is the last record of the last load that has the id. It is left out if a stored row
+    has the same values in all columns but ``day``; null and NaN are the same. Null ids are no
+    id. Versions are compared by a partial aggregate, so an id sent very often isn't gathered.
+    """
+    scan = records_in_order(pages, page_size).join(stamp_load_day(pages), "pull_id").where("incident_id IS NOT NULL")
+    place = F.struct("load_started_at", "pull_id", "result_offset", "position")
+    newest = scan.groupBy("incident_id").agg(F.max_by(F.struct(*BRONZE_COLUMNS), place).alias("newest")).select("newest.*")
+    known = newest.join(bronze.select("incident_id").distinct(), "incident_id", "left_semi").select(BRONZE_COLUMNS)
+
+    def value(df: DataFrame, name: str) -> Column:
+        number = BRONZE_SCHEMA[name].dataType.typeName() == "double"
+        return F.nanvl(df[name], F.lit(None).cast("double")) if number else df[name]
+
+    same = known["incident_id"] == bronze["incident_id"]
+    for name in RECORD_COLUMNS[1:]:
+        same = same & value(known, name).eqNullSafe(value(bronze, name))
+    return known.join(bronze, same, "left_anti")

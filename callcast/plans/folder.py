@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 
 from ..operators import backfill, clean, forecast, geo, gold_update, ingest, reports, series
 from ..schemas import SERIES_KEYS
-from ..sources import boundaries, pages
+from ..sources import boundaries, live, pages
+from ..sources.catalog import create_schema, publish_table
 from ..sources.tables import append_rows as append_table, read_table_if_exists, table_path
 from ..sources.tables import new_run_folder, overwrite_table, read_table, stable
+from ..streaming import refresh as streams
+from ..streaming.gold import sum_parts
 from ..streaming.silver import stream_clean as run_stream_clean
 from . import forecast_sql as sql_forecast, publish
 from .refresh import Workspace, read_silver, refresh_tables as run_refresh
@@ -218,6 +221,11 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, PAGES)
 
 
+def read_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The recorded backfill loads asked for page by page through the data source; every page asked for."""
+    return live.read_whole_loads(spark, live.recorded_loads(read_table(spark, folder, BACKFILL)), pause=0).pages
+
+
 def paged_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Records of every load, one readable response per offset."""
     return pages.paged_scan(_pages(spark, folder))
@@ -286,6 +294,27 @@ def update_gold(spark: SparkSession, folder: str, as_of: str = NEXT_RUN_DATE) ->
     return gold_update.update_gold(_pages(spark, folder), ws.bronze, ws.gold, as_of, archive=_bronze(spark, folder))
 
 
+def surge_hours(spark: SparkSession, folder: str, as_of: str = RUN_DATE, now: str = NEXT_RUN_DATE) -> DataFrame:
+    """Hours since the forecast of ``as_of`` in which the loads brought more calls than it allows."""
+    stored = _counts(spark, folder)
+    expected = forecast.forecast_interval(stable(series.dense_counts(stored, as_of)), width=0.9)
+    new = ingest.records_to_append(_pages(spark, folder), _bronze(spark, folder))
+    counts = stored.unionByName(series.hourly_counts(clean.clean_calls(new)))
+    return forecast.surge_hours(series.before(sum_parts(counts), now), expected)
+
+
+def revised_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest versions of stored calls that the source has changed, kept in a table of their own."""
+    out = f"{new_run_folder(spark, 'revised')}/calls"
+    overwrite_table(ingest.revised_calls(_pages(spark, folder), _bronze(spark, folder)), out)
+    return spark.read.parquet(out)
+
+
+def recover_districts(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls without a usable district that their location places in one."""
+    return geo.recover_districts(_bronze(spark, folder), _bounds(spark, folder))
+
+
 def rejected_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows that silver leaves out, written to a quarantine table and counted per day and reason."""
     out = f"{new_run_folder(spark, 'rejected')}/quarantine"
@@ -305,23 +334,33 @@ def stored_forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.stored_forecast_errors(gold_dense(spark, folder), read_table(spark, folder, FORECASTS))
 
 
-def _bronze_source(folder: str) -> str:
-    """Bronze as a stream source. File streams take folders or patterns, so that a pattern
+def _stream_source(folder: str, table: str = BRONZE) -> str:
+    """A table as a stream source. File streams take folders or patterns, so that a pattern
     with one match covers a table stored as a single file as well as a folder of part files."""
-    return f"{folder.rstrip('/')}/{BRONZE}.parque[t]"
+    return f"{folder.rstrip('/')}/{table}.parque[t]"
 
 
 def stream_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Silver streamed from the stored bronze file into a fresh folder, read back."""
     ws = Workspace(new_run_folder(spark, "stream-clean"))
-    run_stream_clean(spark, _bronze_source(folder), ws.silver, ws.silver_checkpoint)
+    run_stream_clean(spark, _stream_source(folder), ws.silver, ws.silver_checkpoint)
     return read_silver(spark, ws.silver)
 
 
+def stream_refresh(spark: SparkSession, folder: str, as_of: str = NEXT_RUN_DATE) -> DataFrame:
+    """Stored bronze published in a new schema and kept current from the page responses; its gold."""
+    root = new_run_folder(spark, "stream-refresh")
+    schema = root.rpartition("/")[2].replace("-", "_")
+    create_schema(spark, schema, f"{root}/tables")
+    publish_table(_bronze(spark, folder), f"{schema}.bronze")
+    streams.stream_refresh(spark, _stream_source(folder, PAGES), schema, f"{root}/state")
+    return streams.current_gold(spark, schema, as_of)
+
+
 def refresh_tables(spark: SparkSession, folder: str, as_of: str = RUN_DATE) -> DataFrame:
     """Silver, gold and forecast refreshed from stored bronze in a fresh folder; the forecast."""
     ws = Workspace(new_run_folder(spark, "refresh"))
-    return run_refresh(spark, _bronze_source(folder), ws, as_of).forecast
+    return run_refresh(spark, _stream_source(folder), ws, as_of).forecast
 
 
 # -------------------------------------------------------------------- dashboard

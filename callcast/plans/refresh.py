@@ -6,13 +6,13 @@ cluster's shared folder). The order is fixed:
 1. ``incremental_ingest`` appends new incident ids to bronze (nothing for a load
    that adds nothing);
 2. ``stream_clean`` appends the silver rows of bronze files not yet processed;
-3. gold is recomputed from all of silver (``gold_dense`` before ``as_of``) and
-   replaces the gold table;
+3. silver rows not yet counted are added to the stored hourly counts, and gold is filled
+   from these (``gold_dense`` before ``as_of``) and replaces the gold table;
 4. the forecast is computed from the stored gold table and replaces the forecast
    table.
 
 Each step reads what the previous one wrote, so a retried run converges to the
-same tables: the ingest skips stored ids, the stream skips processed files, and
+same tables: the ingest skips stored ids, the streams skip what they have processed, and
 gold and the forecast are overwritten.
 """
 
@@ -28,7 +28,9 @@ from ..operators.forecast import forecast_series
 from ..operators.ingest import incremental_ingest
 from ..operators.series import before, dense_counts, hourly_counts
 from ..schemas import COUNT_COLUMN, SILVER_SCHEMA
-from ..sources.tables import WriteReport, overwrite_table, read_table_if_exists, stable
+from ..sources.stores import Folder
+from ..sources.tables import WriteReport, overwrite_table, read_table_if_exists, stable, table_exists
+from ..streaming.gold import read_parts, stream_counts, sum_parts
 from ..streaming.silver import StreamReport, stream_clean
 
 
@@ -50,6 +52,14 @@ class Workspace:
     def silver_checkpoint(self) -> str:
         return f"{self.root}/_checkpoints/silver"
 
+    @property
+    def counts(self) -> str:
+        return f"{self.root}/hourly_counts"
+
+    @property
+    def counts_checkpoint(self) -> str:
+        return f"{self.root}/_checkpoints/hourly_counts"
+
     @property
     def gold(self) -> str:
         return f"{self.root}/gold"
@@ -89,8 +99,9 @@ def refresh_tables(
 ) -> RefreshResult:
     """Bring silver, gold and the forecast up to date with the bronze folder."""
     silver_report = stream_clean(spark, bronze_dir, workspace.silver, workspace.silver_checkpoint)
-    silver = read_silver(spark, workspace.silver)
-    counts = stable(hourly_counts(silver))
+    if table_exists(spark, workspace.silver):
+        stream_counts(Folder(workspace.silver).read_stream(spark, SILVER_SCHEMA), workspace.counts, workspace.counts_checkpoint)
+    counts = stable(sum_parts(read_parts(spark, workspace.counts)))
     gold_report = overwrite_table(dense_counts(counts, as_of), workspace.gold)
     gold = spark.read.parquet(workspace.gold)
     forecast_report = overwrite_table(forecast_series(gold, days), workspace.forecast)

@@ -61,6 +61,11 @@ def _records(df: DataFrame, keep: list[str], schema: T.StructType = RECORD_SCHEM
     )
 
 
+def records_of_pages(pages: DataFrame) -> DataFrame:
+    """One row per feature of pages that are known to be readable: pull_id, result_offset and the attributes."""
+    return _records(pages, ["pull_id", "result_offset"])
+
+
 def flatten_features(pages: DataFrame) -> DataFrame:
     """One row per feature of every readable request, retries and repeats included.
 
@@ -99,6 +104,14 @@ def _in_load_range(page_size: int) -> Column:
     )
 
 
+def records_in_order(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The records of ``paged_scan`` with their ``position`` in the page; missing pages aren't checked."""
+    chosen = chosen_requests(pages, page_size).select("page_id", "pull_id", "result_offset")
+    bodies = pages.select("page_id", "body").join(chosen, "page_id")
+    listed = bodies.select("pull_id", "result_offset", F.posexplode(page_features(F.col("body"))).alias("position", "_f"))
+    return listed.select("pull_id", "result_offset", "position", *[F.col("_f.attributes").getField(c).alias(c) for c in RECORD_COLUMNS])
+
+
 def chosen_requests(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per load and offset, the latest readable request (by requested_at, then page_id).
 

@@ -7,9 +7,11 @@ through an ``Observation`` on the write itself, which costs no second pass.
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -127,6 +129,11 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def open_folder(path: str) -> tuple[fs.FileSystem, str]:
+    """File system and plain path of a shared folder, for tasks that read files of their own."""
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
+
+
 def stable(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -26,7 +26,8 @@ from pyspark.sql import types as T
 from ..operators.ingest import records_to_append
 from ..schemas import BRONZE_SCHEMA, PAGES_SCHEMA
 from ..sources.pages import PAGE_SIZE, chosen_requests
-from ..sources.tables import append_rows, read_table_if_exists, stable
+from ..sources.stores import Folder, Named, store
+from ..sources.tables import read_table_if_exists, stable
 from .silver import StreamReport, run_until_caught_up
 
 APPLIED_SCHEMA = T.StructType([T.StructField("pull_id", T.LongType())])
@@ -61,8 +62,8 @@ def ready_loads(pending: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 class _PageBatchWriter:
     """The ``foreachBatch`` function of the page stream."""
 
-    def __init__(self, bronze_path: str, state_dir: str, page_size: int):
-        self.bronze_path = bronze_path
+    def __init__(self, bronze: str | Folder | Named, state_dir: str, page_size: int):
+        self.bronze = store(bronze)
         self.received = f"{state_dir}/received"
         self.applied = f"{state_dir}/applied"
         self.appended = f"{state_dir}/appended"
@@ -93,8 +94,7 @@ class _PageBatchWriter:
         if ready.isEmpty():
             return
         pages = pending.join(ready, "pull_id", "left_semi")
-        bronze = read_table_if_exists(spark, self.bronze_path, BRONZE_SCHEMA)
-        rows = stable(records_to_append(pages, bronze, self.page_size))
+        rows = stable(records_to_append(pages, self.bronze.read(spark, BRONZE_SCHEMA), self.page_size))
         # The log comes first. A batch that is retried after bronze was written finds no new
         # rows, and an overwrite without rows leaves the batch's partition as it was.
         (
@@ -104,7 +104,7 @@ class _PageBatchWriter:
             .partitionBy("batch_id")
             .parquet(self.appended)
         )
-        append_rows(rows, self.bronze_path)
+        self.bronze.append(rows)
         ready.write.mode("append").parquet(self.applied)
 
 
@@ -119,7 +119,7 @@ def pages_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
 def stream_ingest_pages(
     spark: SparkSession,
     landing_dir: str,
-    bronze_path: str,
+    bronze: str | Folder | Named,
     state_dir: str,
     max_files_per_trigger: int | None = None,
     page_size: int = PAGE_SIZE,
@@ -131,7 +131,7 @@ def stream_ingest_pages(
     """
     query = (
         pages_stream(spark, landing_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(_PageBatchWriter(bronze_path, state_dir, page_size))
+        .writeStream.foreachBatch(_PageBatchWriter(bronze, state_dir, page_size))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.clean import clean_calls
 from ..schemas import BRONZE_SCHEMA
+from ..sources.stores import Folder, Named, store
 
 
 @dataclass
@@ -26,6 +27,7 @@ class StreamReport:
     rows_read: int
     rows_written: int
     batches: int
+    batch_ids: tuple[int, ...] = ()
 
 
 OUTPUT_METRIC = "rows_out"
@@ -59,32 +61,26 @@ def run_until_caught_up(query: StreamingQuery) -> StreamReport:
             written += int(values.get("rows", 0) or 0)
         else:
             written += max(int((p.get("sink") or {}).get("numOutputRows", 0) or 0), 0)
-    batches = sum(1 for p in progress if int(p.get("numInputRows", 0) or 0) > 0)
-    return StreamReport(read, written, batches)
+    filled = tuple(p["batchId"] for p in progress if int(p.get("numInputRows", 0) or 0) > 0)
+    return StreamReport(read, written, len(filled), filled)
 
 
-def bronze_stream(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Streaming DataFrame of the rows of files appended to the bronze folder."""
-    return spark.readStream.schema(BRONZE_SCHEMA).parquet(bronze_dir)
+def bronze_stream(spark: SparkSession, bronze: str | Folder | Named) -> DataFrame:
+    """Streaming DataFrame of the rows appended to the bronze table."""
+    return store(bronze).read_stream(spark, BRONZE_SCHEMA)
 
 
 def stream_clean(
     spark: SparkSession,
-    bronze_dir: str,
-    silver_dir: str,
+    bronze: str | Folder | Named,
+    silver: str | Folder | Named,
     checkpoint_dir: str,
 ) -> StreamReport:
-    """Append the silver rows of bronze files not yet processed, then stop.
+    """Append the silver rows of bronze rows not yet processed, then stop.
 
-    ``checkpoint_dir`` keeps the processed files; a restart reads only files added
-    since. A run with nothing new appends nothing.
+    Both tables are folders or, as ``Named``, tables of the catalog. ``checkpoint_dir`` keeps
+    what was processed; a restart reads only rows added since. A run with nothing new appends
+    nothing.
     """
-    query = (
-        counted(clean_calls(bronze_stream(spark, bronze_dir)))
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start(silver_dir)
-    )
-    return run_until_caught_up(query)
+    rows = counted(clean_calls(bronze_stream(spark, bronze)))
+    return run_until_caught_up(store(silver).append_stream(rows, checkpoint_dir))

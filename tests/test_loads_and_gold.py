@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
-from callcast.operators import backfill, clean, gold_update, series
+from callcast.operators import backfill, clean, gold_update, ingest, series
 from callcast.plans import folder
-from callcast.sources.catalog import append_to_table, create_schema
+from callcast.sources.catalog import append_to_table, create_schema, publish_table
 from callcast.sources.tables import read_table
+from callcast.streaming import refresh
 
 AS_OF = "2026-05-30"
 
@@ -29,26 +33,63 @@ def test_backfill_twice_appends_nothing(spark, data_root, scratch):
     assert spark.read.parquet(path).count() == stored
 
 
-def test_gold_update_survives_a_stop_before_bronze_is_written(spark, data_root, scratch, monkeypatch):
+def _expected_gold(spark, archive, path):
+    everything = archive.unionByName(spark.read.parquet(path))
+    return sorted(series.gold_sparse(clean.clean_calls(everything), AS_OF).collect())
+
+
+def test_gold_update_survives_a_stop_and_a_retry_with_other_loads(spark, data_root, scratch, monkeypatch):
     bronze, pages, _ = _tables(spark, data_root)
     path, gold = f"{scratch}/bronze", f"{scratch}/gold"
     gold_update.start_gold(series.hourly_counts(clean.clean_calls(bronze)), gold)
+    first, second, last = (pages.where(F.col("pull_id") == row.pull_id) for row in pages.select("pull_id").distinct().orderBy("pull_id").collect())
 
     def stop(*args):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(gold_update, "append_rows", stop)
-        gold_update.update_gold(pages, path, gold, AS_OF, archive=bronze)
-    changed = gold_update.update_gold(pages, path, gold, AS_OF, archive=bronze)
+        patch.setattr(gold_update, "stream_counts", stop)
+        gold_update.update_gold(first, path, gold, AS_OF, archive=bronze)
+    changed = gold_update.update_gold(second, path, gold, AS_OF, archive=bronze)
     assert changed.count() > 0 and changed.where("new_count <= old_count").count() == 0
+    assert sorted(gold_update.read_gold(spark, gold, AS_OF).collect()) == _expected_gold(spark, bronze, path)
+    gold_update.update_gold(pages, path, gold, AS_OF, archive=bronze)
+    assert sorted(gold_update.read_gold(spark, gold, AS_OF).collect()) == _expected_gold(spark, bronze, path)
+    assert gold_update.update_gold(last, path, gold, AS_OF, archive=bronze).isEmpty()
+
+
+def test_gold_update_counts_the_records_that_a_returning_load_adds(spark, scratch):
+    """A load of made-up calls comes back with one more record."""
 
-    everything = bronze.unionByName(spark.read.parquet(path))
-    expected = series.gold_sparse(clean.clean_calls(everything), AS_OF)
-    updated = gold_update.read_gold(spark, gold, AS_OF)
-    assert sorted(updated.collect()) == sorted(expected.collect())
-    assert gold_update.update_gold(pages, path, gold, AS_OF, archive=bronze).isEmpty()
-    assert sorted(gold_update.read_gold(spark, gold, AS_OF).collect()) == sorted(expected.collect())
+    def load(*ids):
+        calls = [{"attributes": {"incident_id": i, "called_at": 1_772_330_400_000, "priority": "2", "council_district": 3.0}} for i in ids]
+        row = (1, 1, "2026-03-02", 0, len(ids), 200, json.dumps({"features": calls}))
+        columns = "page_id long, pull_id long, since_date string, result_offset long, reported_count long, http_status int, body string"
+        return spark.createDataFrame([row], columns).withColumn("requested_at", F.timestamp_seconds(F.lit(1_772_460_000)))
+
+    path, gold = f"{scratch}/bronze", f"{scratch}/gold"
+    for ids, counts in ((("a", "b"), (0, 2)), (("a", "b", "c"), (2, 3))):
+        changed = gold_update.update_gold(load(*ids), path, gold, AS_OF).collect()
+        assert [(r["old_count"], r["new_count"]) for r in changed] == [counts]
+    assert [r["call_count"] for r in gold_update.read_gold(spark, gold, AS_OF).collect()] == [3]
+
+
+def test_streams_between_named_tables(spark, data_root, scratch):
+    bronze, pages, _ = _tables(spark, data_root)
+    create_schema(spark, "streamed", f"{scratch}/tables")
+    publish_table(bronze, "streamed.bronze")
+    landing = f"{scratch}/landing"
+    loads = [row.pull_id for row in pages.select("pull_id").distinct().orderBy("pull_id").collect()]
+    for load in loads:
+        pages.where(F.col("pull_id") == load).coalesce(1).write.mode("append").parquet(landing)
+        refresh.stream_refresh(spark, landing, "streamed", f"{scratch}/state")
+    refresh.stream_refresh(spark, landing, "streamed", f"{scratch}/state")
+    stored = spark.table("streamed.bronze")
+    assert stored.count() == bronze.count() + ingest.records_to_append(pages, bronze).count()
+    assert spark.table("streamed.silver").exceptAll(clean.clean_calls(stored)).isEmpty()
+    assert spark.table("streamed.silver").count() == clean.clean_calls(stored).count()
+    expected = series.gold_sparse(clean.clean_calls(stored), AS_OF)
+    assert sorted(refresh.current_gold(spark, "streamed", AS_OF).collect()) == sorted(expected.collect())
 
 
 def test_tables_are_created_and_appended_by_name(spark, scratch):
