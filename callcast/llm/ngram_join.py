@@ -3,15 +3,15 @@
 The join is a sparse matrix product: document by n-gram, times its transpose, gives the
 overlap of every pair. Only blocks that can hold a pair over the threshold are multiplied.
 A document's n-grams are dealt by hash to slightly more parts than two linked sets of its size
-can differ in, so two linked documents have a part in common. Small sets could have only empty
-parts in common; they are also looked up by all that can be left of them in a linked set.
+can differ in. A set with more filled parts than that has one that no difference touches, so it
+has a part in common with every linked set. Sets with fewer filled parts are also looked up by
+their n-grams with the smallest hashes, of which two linked sets share at least one.
 Documents that share a part, directly or through others, make a block. Equal sets take part once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +26,6 @@ from callcast.llm.textbytes import LOWER, SPACE, extended, look, mix, owners, pr
 TILE = 1024
 """Documents of a block that are multiplied with as many others at once."""
 
-SMALL = 14
-"""N-grams of the largest sets that are also signed without the few that a linked set can lack."""
-
 COLUMNS = 4096
 _EDGES = [1]
 while _EDGES[-1] < 1 << 40:
@@ -61,20 +58,8 @@ def ngram_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndar
     return hashes[new], np.searchsorted(doc[new], np.arange(len(number) + 1))
 
 
-def _common(hashes: np.ndarray, first: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of all that small sets can have in common with a linked set, and the set of each."""
-    sizes, mixed = np.diff(first), mix(hashes)
-    out, sets = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for size in range(1, SMALL + 1):
-        own = np.flatnonzero(sizes == size)
-        grams = [mixed[first[own] + k] for k in range(size)]
-        total = sum(grams, np.zeros(len(own), np.uint64))
-        for lacks in range(int((1 - threshold) * size + 1e-6) + 1 if len(own) else 0):
-            label = mix(np.array([size - lacks], np.uint64))
-            for lacking in combinations(grams, lacks):
-                out.append(mix(total - sum(lacking, np.zeros(1, np.uint64)) + label))
-                sets.append(own)
-    return np.concatenate(out), np.concatenate(sets)
+LEAST_THRESHOLD = 5 / 7
+"""Sets of neighbouring size classes are compared; less similar ones could be further apart."""
 
 
 def _parts(hashes: np.ndarray, first: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,21 +68,25 @@ def _parts(hashes: np.ndarray, first: np.ndarray, threshold: float) -> tuple[np.
     sums = np.append(np.uint64(0), np.cumsum(mix(hashes), dtype=np.uint64))
     whole = mix(sums[first[1:]] - sums[first[:-1]] + sizes.astype(np.uint64))
     own = np.searchsorted(_EDGES, sizes, "right") - 1
-    out, sets = ([x] for x in _common(hashes, first, threshold))
+    out, sets, sparse = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], np.zeros(len(sizes), bool)
     for kind, chosen in ((own, sizes > 0), (own + 1, (sizes > 0) & (sizes >= np.floor(threshold * _EDGES[own + 1])))):
-        differ = (2 * (_EDGES[kind + 1] - 1) * (1 - threshold) / (1 + threshold)).astype(np.int64)
+        differ = (2 * (_EDGES[kind + 1] - 1) * (1 - threshold) / (1 + threshold) + 1e-6).astype(np.int64)
         parts = np.where(differ > 0, differ + 2 + differ // 4, 1)
         doc = np.repeat(np.arange(len(sizes)), np.where(chosen, sizes, 0))
         at = np.flatnonzero(chosen[owners(first)])
         part = ((hashes[at] >> np.uint64(32)) * parts[doc].astype(np.uint64)) >> np.uint64(32)
         begins = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (doc[1:] != doc[:-1]))[: len(at)])
+        sparse |= chosen & (np.bincount(doc[begins], minlength=len(sizes)) <= differ)
         if not len(begins):
             continue
         ends = at[np.append(begins[1:], len(at)) - 1] + 1
         label = mix(kind[doc[begins]].astype(np.uint64) << np.uint64(32) | part[begins])
         out.append(mix(sums[ends] - sums[at[begins]] + label))
         sets.append(doc[begins])
-    return np.concatenate(out), np.concatenate(sets), whole
+    number = np.where(sparse, sizes - np.ceil(threshold * sizes - 1e-6).astype(np.int64) + 1, 0)
+    doc = np.repeat(np.arange(len(sizes)), number)
+    least = first[doc] + np.arange(len(doc)) - (np.cumsum(number) - number)[doc]
+    return np.concatenate([*out, mix(~hashes[least])]), np.concatenate([*sets, doc]), whole
 
 
 def candidate_pairs(docs: DataFrame, *, size: int = 3, threshold: float = 0.9) -> DataFrame:
@@ -175,9 +164,11 @@ def link_documents(docs: DataFrame, *, size: int = 3, threshold: float = 0.9, ke
 
     Two documents are linked when their n-gram sets have a Jaccard similarity of ``threshold``
     or more. Documents without words are linked with nothing, and rows without an id are left
-    out; equal ids count as one document. No link between sets of up to 14 n-grams is missed; one
-    to a larger set can be, with a chance of about one in ten thousand at a threshold of 0.8.
+    out; equal ids count as one document. No link is missed, whatever the sets' sizes. Thresholds
+    under 5/7 are refused.
     """
+    if not LEAST_THRESHOLD <= threshold <= 1:
+        raise ValueError(f"the threshold must lie between {LEAST_THRESHOLD:.3f} and 1")
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     pairs = stored(candidate_pairs(docs, size=size, threshold=threshold), "ngram-pairs")
     blocks = connected_components(pairs.where("not same").select("a", "b"))
@@ -206,5 +197,6 @@ def join_documents(docs: DataFrame, *, size: int = 3, threshold: float = 0.9, ke
     linked = link_documents(docs, size=size, threshold=threshold, key=key, text=text)
     schema = with_fields(docs.drop(text).schema, T.StructField("n_ngrams", T.LongType()))
     counted = docs.mapInArrow(count, schema)
-    joined = counted.join(linked, counted[key] == linked["a"], "left")
-    return joined.withColumn("component_id", F.coalesce("b", key)).drop("a", "b")
+    linked = linked.select(F.col("a").alias("_linked"), F.col("b").alias("_first"))
+    joined = counted.join(linked, counted[key] == linked["_linked"], "left")
+    return joined.withColumn("component_id", F.coalesce("_first", key)).drop("_linked", "_first")

@@ -65,8 +65,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, *, capacity: int = 2048, end_
                 seen += np.bincount(length, minlength=capacity + 1)
                 ends = np.append(0, np.cumsum(length) * 4).astype(np.int32)
                 payload = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
-                rows = batch.slice(row, end - row).take(pa.array(doc))
-                yield extended(rows, piece=number.astype(np.int32), start=start, length=length, ids=payload, _part=np.full(len(doc), part, np.int32), _rank=rank).drop_columns([text])
+                rows = batch.slice(row, end - row).drop_columns([text]).take(pa.array(doc))
+                yield extended(rows, piece=number.astype(np.int32), start=start, length=length, ids=payload, _part=np.full(len(doc), part, np.int32), _rank=rank)
 
     schema = with_fields(docs.schema, *_PIECE)
     return docs.mapInArrow(cut, T.StructType([f for f in schema.fields if f.name != text]))

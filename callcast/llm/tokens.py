@@ -3,8 +3,8 @@
 Public byte-pair tokenizers first split a text where a word meets white space or punctuation
 and never merge across such a place. A text is therefore cut before white space that follows
 another character, and before ASCII punctuation (other than an apostrophe) that follows an
-ASCII letter. The distinct pieces are encoded and remembered, and the ids are put together
-in numpy. Texts with other kinds of white space, or with strings that may be special tokens,
+ASCII letter. The distinct pieces are encoded and remembered by 64-bit hashes in compact arrays,
+and the ids are put together in numpy. Texts with other kinds of white space, or with strings that may be special tokens,
 are encoded whole. The ids are the same as from encoding every text in one go.
 """
 
@@ -14,12 +14,11 @@ import os
 import re
 from array import array
 from functools import lru_cache
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 
-from callcast.llm.textbytes import SPACE, look
+from callcast.llm.textbytes import SPACE, look, prefix_sums, span_hashes
 
 _KINDS = SPACE.astype(np.uint8)
 _KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 2
@@ -77,7 +76,7 @@ class Encoder:
         return [token.id for token in self.model.tokenize(word)]
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.ids, self.starts = array("I"), array("q", [0])
 
     def __call__(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +96,7 @@ class Encoder:
         pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
         if len(self.known) > self.remembered or len(self.ids) > 16 * self.remembered:
             self._forget()
-        slots = self._encode(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        slots = self._encode(pieces.dictionary)[pieces.indices.to_numpy()]
         begins = np.frombuffer(self.starts, np.int64)
         first = begins[slots]
         lengths = begins[slots + 1] - first
@@ -109,28 +108,39 @@ class Encoder:
         del begins
         return ids, np.append(0, ends)[np.searchsorted(starts, bounds)]
 
-    def _encode(self, pieces: list[bytes]) -> np.ndarray:
-        slots = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+    def _encode(self, pieces: pa.BinaryArray) -> np.ndarray:
+        """Where the ids of each piece stand, in ``starts``; new pieces are encoded and those up to 64 bytes remembered."""
+        bounds = np.frombuffer(pieces.buffers()[1], np.int32)[pieces.offset : pieces.offset + len(pieces) + 1].astype(np.int64)
+        hashes = span_hashes(prefix_sums(np.frombuffer(pieces.buffers()[2], np.uint8)), bounds[:-1], bounds[1:])
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.known, hashes[order])
+        held = np.append(self.known, np.uint64(0))[at] == hashes[order]
+        held &= at < len(self.known)
+        slots = np.full(len(pieces), -1, np.int64)
+        slots[order[held]] = self.slots[at[held]]
+        new = order[~held]
+        found = pieces.take(pa.array(new)).to_pylist()
         rest = []
-        for i in np.flatnonzero(slots < 0).tolist():
-            ids = self._word(pieces[i]) if self.direct and len(pieces[i]) <= 64 else None
+        for i, piece in zip(new.tolist(), found, strict=True):
+            ids = self._word(piece) if self.direct and len(piece) <= 64 else None
             if ids is None:
-                rest.append(i)
+                rest.append((i, piece.decode()))
             else:
-                slots[i] = self._remember(pieces[i], ids)
-        for at in range(0, len(rest), 20_000):
-            part = rest[at : at + 20_000]
-            for i, found in zip(part, self.tokenizer.encode_batch_fast([pieces[i].decode() for i in part], add_special_tokens=False), strict=True):
-                slots[i] = self._remember(pieces[i], found.ids)
+                slots[i] = self._keep(ids)
+        for first in range(0, len(rest), 20_000):
+            part = rest[first : first + 20_000]
+            for (i, _), encoded in zip(part, self.tokenizer.encode_batch_fast([text for _, text in part], add_special_tokens=False), strict=True):
+                slots[i] = self._keep(encoded.ids)
+        short = np.diff(bounds)[new] <= 64
+        places = at[~held][short]
+        self.known = np.insert(self.known, places, hashes[new[short]])
+        self.slots = np.insert(self.slots, places, slots[new[short]].astype(np.int32))
         return slots
 
-    def _remember(self, piece: bytes, ids: list[int]) -> int:
+    def _keep(self, ids: list[int]) -> int:
         self.ids.extend(ids)
         self.starts.append(len(self.ids))
-        slot = len(self.starts) - 2
-        if len(piece) <= 64:
-            self.known[piece] = slot
-        return slot
+        return len(self.starts) - 2
 
 
 @lru_cache(maxsize=2)

@@ -86,15 +86,34 @@ def test_ngram_join(docs):
     assert {i: (r["n_ngrams"], r["component_id"]) for i, r in got.items()} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
-@pytest.mark.parametrize("size", [4, 8, 12])
-def test_ngram_join_misses_no_link_of_small_sets(size):
-    texts = [" ".join(f"w{i}x{k}" for k in range(n)) for n in (size, min(size * 5 // 4, 14)) for i in range(3000)]
-    data = [t.encode() for t in texts]
-    bounds = np.cumsum([0, *map(len, data)])
-    hashes, first = ngram_join.ngram_sets(np.frombuffer(b"".join(data), np.uint8), bounds, 1)
-    parts, sets, _ = ngram_join._parts(hashes, first, 0.8)
-    one, other = ({(p, s % 3000) for p, s in zip(parts.tolist(), sets.tolist(), strict=True) if s // 3000 == k} for k in (0, 1))
-    assert len({s for _, s in one & other}) == 3000
+@pytest.mark.parametrize("threshold", [0.8, 0.9])
+@pytest.mark.parametrize("size", [4, 9, 12, 16, 19, 40])
+def test_ngram_join_finds_every_link_at_the_threshold(size, threshold):
+    """Sets and others that hold as many n-grams more as a link allows have a signature in common."""
+    larger, number = int(size / threshold + 1e-6), 20_000
+    for start in range(0, 40_000, number):
+        texts = [" ".join(f"{i}x{k}" for k in range(n)) for n in (size, larger) for i in range(start, start + number)]
+        data = [t.encode() for t in texts]
+        hashes, first = ngram_join.ngram_sets(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]), 1)
+        parts, sets, _ = ngram_join._parts(hashes, first, threshold)
+        pairs = np.unique(np.stack([parts, (sets % number).astype(np.uint64), (sets // number).astype(np.uint64)], 1), axis=0)
+        both = (pairs[1:, :2] == pairs[:-1, :2]).all(1)
+        assert len(np.unique(pairs[1:][both, 1])) == number
+
+
+def test_ngram_join_with_a_low_threshold_or_columns_of_its_own(spark):
+    rows = spark.createDataFrame([(1, "a b c d", "x", "y"), (2, "A b c d", "x", "y")], "doc_id long, text string, a string, b string")
+    got = ngram_join.join_documents(rows).orderBy("doc_id").collect()
+    assert [(r["a"], r["b"], r["component_id"]) for r in got] == [("x", "y", 1)] * 2
+    with pytest.raises(ValueError, match="threshold"):
+        ngram_join.link_documents(rows, threshold=0.6)
+
+
+def test_packing_a_very_long_text(spark):
+    text = "some words " * 700_000
+    pieces = packing.cut_documents(spark.createDataFrame([(1, text), (2, "x")], "doc_id long, text string"), BPE).select("doc_id", "piece", "length").collect()
+    lengths = [p["length"] for p in sorted(pieces, key=lambda p: p["piece"]) if p["doc_id"] == 1]
+    assert sum(lengths) == len(_encoded(text, 0)) and set(lengths[1:]) == {2048}
 
 
 def test_substring_dedup(docs):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -20,3 +22,46 @@ def test_one_of_many_copies_stays_whole(spark):
     for stage in (corpus_pipeline.shared_lines, corpus_pipeline.near_duplicates):
         docs = stage(spark, docs, "")
     assert {r["doc_id"]: r["text"] for r in docs.collect()} == {i: "\n".join(texts[i]) for i in (0, 12, *range(24, 36))}
+
+
+SCHEMA = "doc_id long, text string, n_words int, a string, items string, n_chars int"
+
+
+def _varied(name: str, number: int) -> str:
+    return " ".join(f"{name}{i}" for i in range(number))
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    """Documents with nulls, a loop, copies, a benchmark passage and columns that operators add too."""
+    passage = _varied("question", 40)
+    texts = [None, "", _varied("short", 10), "again and again " * 40, _varied("good", 90), _varied("good", 90), f"{_varied('mixed', 60)} {passage} end", passage + " " + passage[::-1], None]
+    texts += [_varied("x", 60) + "\n\tshared" if i % 2 else _varied(f"y{i}z", 60) + "\nShared" for i in range(20)]
+    rows = [(i, text, 7, "mine", None, -1) for i, text in enumerate(texts)]
+    folder = str(tmp_path_factory.mktemp("corpus"))
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, passage), (2, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return folder
+
+
+def test_stages_keep_columns_and_clean_documents(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+        assert docs.schema.simpleString() == f"struct<{SCHEMA.replace(' long', ':bigint').replace(' ', ':').replace(',:', ',')}>"
+    kept = {r["doc_id"]: r for r in docs.collect()}
+    assert sorted(kept) == sorted([4, 6, 7, 10, *range(9, 29, 2)]) and kept[4]["text"] == _varied("good", 90)
+    assert "question5" not in kept[6]["text"] and "mixed59" in kept[6]["text"]
+    assert all(r["n_words"] == 7 and r["a"] == "mine" and r["n_chars"] == len(r["text"]) for r in kept.values())
+
+
+def test_run_packs_what_is_left(spark, folder):
+    pieces = corpus_pipeline.run(spark, folder).collect()
+    assert {4, 6} <= {p["doc_id"] for p in pieces} and all(p["offset"] + p["length"] <= 2048 for p in pieces)
+
+
+def test_stages_on_an_empty_table(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, folder)
+        assert docs.count() == 0
