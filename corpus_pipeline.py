@@ -16,16 +16,22 @@ from callcast.llm.storage import stored
 from callcast.sources.tables import read_table
 
 
-def _same_columns(changed: DataFrame, docs: DataFrame) -> DataFrame:
+def _boxed(docs: DataFrame) -> DataFrame:
+    """Key, text and all other columns as one, so that none clashes with what an operator adds."""
+    return docs.select("doc_id", "text", F.struct([c for c in docs.columns if c != "text"]).alias("document"))
+
+
+def _unboxed(boxed: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs``, with the length that goes with a changed text."""
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(docs.columns)
+    columns = {c: F.col("text") if c == "text" else F.col("document")[c] for c in docs.columns}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return boxed.select([column.alias(name) for name, column in columns.items()])
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that are long enough and don't repeat themselves."""
-    return repetition.measure_repetition(docs).where("kept").select(docs.columns)
+    return _unboxed(repetition.measure_repetition(_boxed(docs)).where("kept"), docs)
 
 
 def _near_copies(docs: DataFrame) -> DataFrame:
@@ -44,7 +50,7 @@ def shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     sharing = stored(sharing.select("doc_id", F.col("whole").alias("text")), "sharing-texts")
     copies = _near_copies(sharing)
     different = sharing.join(copies, sharing["doc_id"] == copies["a"], "left_anti")
-    return _same_columns(line_dedup.drop_shared_lines(docs, min_docs=10, counted=different), docs).where("text <> ''")
+    return _unboxed(line_dedup.drop_shared_lines(_boxed(docs), min_docs=10, counted=different), docs).where("text <> ''")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,9 +60,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of benchmark items out of the texts."""
-    found = decontamination.find_contamination(docs, read_table(spark, folder, "benchmark"))
-    return _same_columns(decontamination.remove_spans(found), docs)
+    """Cut passages of benchmark items out of the texts, and drop documents of which nothing is left."""
+    found = decontamination.find_contamination(_boxed(docs), read_table(spark, folder, "benchmark"))
+    left = decontamination.remove_spans(found).where(r"n_hit = 0 OR text RLIKE '\\S'")
+    return _unboxed(left, docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
