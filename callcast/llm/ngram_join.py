@@ -26,7 +26,9 @@ from callcast.llm.textbytes import LOWER, SPACE, extended, look, mix, owners, pr
 TILE = 1024
 """Documents of a block that are multiplied with as many others at once."""
 
-COLUMNS = 4096
+COLUMNS, ROWS = 2048, 256
+"""N-grams that are multiplied at once, and documents whose products are compared at once."""
+
 _EDGES = [1]
 while _EDGES[-1] < 1 << 40:
     _EDGES.append(max(_EDGES[-1] + 1, _EDGES[-1] * 7 // 5))
@@ -145,11 +147,14 @@ def _links(size: int, threshold: float):
             block = np.zeros((len(sets), COLUMNS if shared.sum() > COLUMNS else int(shared.sum())), np.float32)
             block[doc[own], column[own] - start] = 1
             overlap += block @ block.T
-        linked = (1 + threshold) * overlap.astype(float) >= threshold * (sizes[:, None] + sizes[None, :]) - 1e-6
         order = np.argsort(ids, kind="stable")
-        linked, label = linked[np.ix_(order, order)] | np.eye(len(ids), dtype=bool), np.arange(len(ids))
+        linked, label = np.empty((len(ids), len(ids)), bool), np.arange(len(ids))
+        for rows in np.array_split(label, -(-len(ids) // ROWS)):
+            own = order[rows]
+            linked[rows] = ((1 + threshold) * overlap[own].astype(float) >= threshold * (sizes[own, None] + sizes) - 1e-6)[:, order]
+        np.fill_diagonal(linked, True)
         while True:
-            least = np.where(linked, label[None, :], len(ids)).min(1)
+            least = np.concatenate([np.where(linked[rows], label, len(ids)).min(1) for rows in np.array_split(np.arange(len(ids)), -(-len(ids) // ROWS))])
             if (least == label).all():
                 break
             label = least

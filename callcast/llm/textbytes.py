@@ -1,7 +1,7 @@
 """Vectorized helpers on the UTF-8 bytes of Arrow text columns.
 
 A block is a run of whole texts from one Arrow batch: their concatenated bytes and the
-offsets between them. Working on blocks of a few megabytes keeps the temporary arrays
+offsets between them. Working on blocks of a megabyte keeps the temporary arrays
 small, however long a batch is; a single longer text makes a block of its own.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 BLOCK_TEXTS = 50_000
 
 SPACE = np.zeros(256, bool)
