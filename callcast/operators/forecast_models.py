@@ -10,7 +10,8 @@ epoch hours:
 * ``linear_weekly``: least-squares line plus the mean residual per hour of the
   UTC week (the native Spark forecast computes the same numbers).
 * ``additive``: ridge fit of a piecewise-linear trend with daily and weekly
-  Fourier terms, the additive decomposition of Taylor and Letham (2018).
+  Fourier terms, the additive decomposition of Taylor and Letham (2018), from the last
+  change of level on.
 """
 
 from __future__ import annotations
@@ -66,6 +67,36 @@ def _fourier(t: np.ndarray, period: float, order: int) -> np.ndarray:
     return np.hstack([np.sin(angle), np.cos(angle)])
 
 
+def level_changes(t: np.ndarray, y: np.ndarray, least_days: int = 14, penalty: float = 8.0) -> list[float]:
+    """Hours from which the daily level of a series is another than before, by binary segmentation.
+
+    A change must explain more of the squared error than ``penalty`` times the variance that is
+    left, times the log of the days. Both sides keep ``least_days`` days or more.
+    """
+    day = np.floor(t / 24.0).astype(np.int64)
+    first = int(day.min())
+    rows = np.bincount(day - first)
+    mean = np.bincount(day - first, y) / np.maximum(rows, 1)
+    found, open_parts = [], [(0, len(mean))]
+    while open_parts:
+        start, end = open_parts.pop()
+        size = end - start
+        if size < 2 * least_days:
+            continue
+        part = mean[start:end]
+        cut = np.arange(least_days, size - least_days + 1)
+        sums = np.cumsum(part)
+        left, right = sums[cut - 1] / cut, (sums[-1] - sums[cut - 1]) / (size - cut)
+        gain = cut * (size - cut) / size * (left - right) ** 2
+        best = int(np.argmax(gain))
+        rest = part - np.where(np.arange(size) < cut[best], left[best], right[best])
+        if gain[best] > penalty * math.log(size) * max(float(rest.var()), 1e-9):
+            change = start + int(cut[best])
+            found.append(24.0 * (first + change))
+            open_parts += [(start, change), (change, end)]
+    return sorted(found)
+
+
 def fit_additive(
     t: np.ndarray,
     y: np.ndarray,
@@ -81,8 +112,12 @@ def fit_additive(
     Time is scaled to [0, 1] over the history. Changepoints sit evenly in the first
     ``changepoint_range`` of it; hinge and seasonal coefficients are shrunk by
     penalties proportional to the number of rows. One-row and constant-time series
-    fall back to the mean.
+    fall back to the mean. Rows before the last change of level are left out, so that months
+    without calls before a service began, or a few mistyped dates, don't bend the trend.
     """
+    changes = level_changes(t, y)
+    if changes:
+        t, y = t[t >= changes[-1]], y[t >= changes[-1]]
     n = len(t)
     t0 = float(t.min())
     span = float(t.max()) - t0

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import SECONDS_PER_HOUR, utc_midnight
@@ -139,17 +139,28 @@ def closed_days(series: DataFrame, today: str | Column, hour: str = HOUR_COLUMN)
 
 
 def gap_fill(
-    grid: DataFrame,
+    key_rows: DataFrame,
     counts: DataFrame,
     keys: Sequence[str] = SERIES_KEYS,
     hour: str = HOUR_COLUMN,
 ) -> DataFrame:
-    """Attach counts to the grid; cells without a count get 0."""
-    on = [*keys, hour]
-    return (
-        grid.join(counts, on, "left")
-        .select(*on, F.coalesce(F.col(COUNT_COLUMN), F.lit(0).cast("long")).alias(COUNT_COLUMN))
+    """Counts of every hour of the global range for each row of ``key_rows``; hours without calls get 0.
+
+    Each count also yields the empty hours up to its series' next one. A marker before the first
+    hour does so for the hours before a series begins. So only counts and markers are
+    shuffled, once, and no grid is built or joined.
+    """
+    keys = list(keys)
+    first, last = (_epoch_hour(bound) for bound in _bounds_columns(counts, hour))
+    zero = F.lit(0).cast("long")
+    stored = counts.where(F.col(hour).isNotNull()).select(*keys, _epoch_hour(F.col(hour)).alias("_h"), COUNT_COLUMN)
+    marked = stored.unionByName(key_rows.select(*keys, (first - 1).alias("_h"), zero.alias(COUNT_COLUMN)))
+    following = F.lead("_h").over(Window.partitionBy(*keys).orderBy("_h"))
+    gaps = marked.withColumns({"_next": F.coalesce(following, last + 1), "_first": first}).select(
+        *keys, "_h", "_first", COUNT_COLUMN, F.explode(F.sequence(F.col("_h"), F.col("_next") - 1)).alias("_at")
     )
+    count = F.when(F.col("_at") == F.col("_h"), F.col(COUNT_COLUMN)).otherwise(zero)
+    return gaps.where("_at >= _first").select(*keys, F.timestamp_seconds(F.col("_at") * SECONDS_PER_HOUR).alias(hour), count.alias(COUNT_COLUMN))
 
 
 def gold_sparse(
@@ -175,11 +186,8 @@ def dense_counts(
     grid; the null-hour count itself matches no grid cell.
     """
     key_rows = key_product(counts, keys) if product else distinct_keys(counts, keys)
-    grid = hour_grid(key_rows, counts, hour)
-    if as_of is not None:
-        grid = before(grid, as_of, hour)
-        counts = before(counts, as_of, hour)
-    return gap_fill(grid, counts, keys, hour)
+    filled = gap_fill(key_rows, counts, keys, hour)
+    return filled if as_of is None else before(filled, as_of, hour)
 
 
 def gold_dense(

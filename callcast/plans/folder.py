@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..operators import backfill, clean, forecast, geo, gold_update, ingest, reports, series
 from ..schemas import SERIES_KEYS
 from ..sources import boundaries, live, pages
-from ..sources.catalog import create_schema, publish_table
+from ..sources.catalog import create_schema, publish_table, switch_table
 from ..sources.tables import append_rows as append_table, read_table_if_exists, table_path
 from ..sources.tables import new_run_folder, overwrite_table, read_table, stable
 from ..streaming import refresh as streams
@@ -165,10 +165,16 @@ def append_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def materialize(spark: SparkSession, folder: str) -> DataFrame:
-    """Production gold written over a table in a fresh folder, read back."""
-    target = f"{new_run_folder(spark, 'materialize')}/gold"
-    overwrite_table(gold_sparse(spark, folder), target)
-    return spark.read.parquet(target)
+    """Production gold stored as the current version of a named table, read back by name."""
+    return switch_table(gold_sparse(spark, folder), f"{_new_schema(spark, 'materialize')}.gold")
+
+
+def _new_schema(spark: SparkSession, name: str) -> str:
+    """A schema of this run's own, with its tables in the shared folder."""
+    root = new_run_folder(spark, name)
+    schema = root.rpartition("/")[2].replace("-", "_")
+    create_schema(spark, schema, root)
+    return schema
 
 
 # ------------------------------------------------------------------- forecasts
@@ -349,11 +355,9 @@ def stream_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_refresh(spark: SparkSession, folder: str, as_of: str = NEXT_RUN_DATE) -> DataFrame:
     """Stored bronze published in a new schema and kept current from the page responses; its gold."""
-    root = new_run_folder(spark, "stream-refresh")
-    schema = root.rpartition("/")[2].replace("-", "_")
-    create_schema(spark, schema, f"{root}/tables")
+    schema = _new_schema(spark, "stream-refresh")
     publish_table(_bronze(spark, folder), f"{schema}.bronze")
-    streams.stream_refresh(spark, _stream_source(folder, PAGES), schema, f"{root}/state")
+    streams.stream_refresh(spark, _stream_source(folder, PAGES), schema, new_run_folder(spark, "stream-state"))
     return streams.current_gold(spark, schema, as_of)
 
 

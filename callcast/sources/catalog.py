@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,3 +33,16 @@ def append_to_table(df: DataFrame, name: str) -> None:
     if spark.catalog.tableExists(quoted(name)):
         df = df.select(spark.table(quoted(name)).columns)
     df.write.mode("append").saveAsTable(quoted(name))
+
+
+def switch_table(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as a new version of the named table and point the name, a view, to it.
+
+    Readers see the earlier version whole until the new one is complete, and keep it if the
+    write fails. ``df`` may read the table itself. Earlier versions stay, named ``<name>_<id>``,
+    for readers that are still busy and for going back.
+    """
+    version = f"{name}_{uuid.uuid4().hex[:12]}"
+    df.write.saveAsTable(quoted(version))
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {quoted(name)} AS SELECT * FROM {quoted(version)}")
+    return df.sparkSession.table(quoted(name))

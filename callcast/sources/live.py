@@ -9,6 +9,9 @@ with the same methods that can be pickled::
 
 The page offsets of all loads are planned from their counts and asked for by parallel tasks,
 each pausing between its requests. A filter on ``called_at`` moves the start date.
+
+As a stream, the source gives one load a day. Its offsets hold the date from which the next load
+reads again: a day before the load, because calls appear late.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import json
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from typing import Protocol
 from urllib.error import HTTPError, URLError
 from urllib.parse import quote
@@ -27,7 +30,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, Filter, GreaterThan, GreaterThanOrEqual, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, Filter, GreaterThan, GreaterThanOrEqual, InputPartition
 
 from ..schemas import RECORD_FIELDS, RECORD_SCHEMA
 from .pages import PAGE_SIZE, records_of_pages
@@ -148,6 +151,7 @@ class _Pages(InputPartition):
     """Offsets of one load that a task asks for, one after another."""
 
     pull_id: int
+    since: str
     count: int
     offsets: range
 
@@ -165,8 +169,8 @@ class _PageReader(DataSourceReader):
         """Start at the date of a lower bound on called_at. Spark still applies the filters themselves."""
         for condition in filters:
             if isinstance(condition, (GreaterThan, GreaterThanOrEqual)) and condition.attribute == ("called_at",):
-                date = datetime.fromtimestamp(condition.value / 1000, timezone.utc).strftime("%Y-%m-%d")
-                self.since = max(self.since, date)
+                day = datetime.fromtimestamp(condition.value / 1000, timezone.utc).strftime("%Y-%m-%d")
+                self.since = max(self.since, day)
             yield condition
 
     def partitions(self) -> list[InputPartition]:
@@ -174,13 +178,13 @@ class _PageReader(DataSourceReader):
         parts, step = [], self.page_size * self.task_pages
         for pull_id, connection in self.connections.items():
             count = connection.count(self.since)
-            parts += [_Pages(pull_id, count, range(at, min(at + step, count + self.page_size), self.page_size)) for at in range(0, count + self.page_size, step)]
+            parts += [_Pages(pull_id, self.since, count, range(at, min(at + step, count + self.page_size), self.page_size)) for at in range(0, count + self.page_size, step)]
         return parts
 
     def _ask(self, part: _Pages, offset: int) -> tuple[int, str | None, list | None]:
         """Answers received for an offset, and the good one's body and features."""
         attempt = 0
-        while (answer := self.connections[part.pull_id].page(self.since, offset, attempt)) is not None:
+        while (answer := self.connections[part.pull_id].page(part.since, offset, attempt)) is not None:
             attempt += 1
             time.sleep(self.pause)
             features = _features(answer)
@@ -201,11 +205,31 @@ class _PageReader(DataSourceReader):
                 yield part.pull_id, offset, *(_value(values.get(name), kind) for name, kind in RECORD_FIELDS)
 
 
+class _LoadReader(DataSourceStreamReader):
+    """One load per day: each reads from the date that the one before left in its offset."""
+
+    def __init__(self, connections: dict[int, Connection], options: dict[str, str]):
+        self.connections, self.options = connections, options
+
+    def initialOffset(self) -> dict:
+        return {"since": self.options.get("since", FIRST_DATE)}
+
+    def latestOffset(self) -> dict:
+        today = date.fromisoformat(self.options["today"]) if "today" in self.options else datetime.now(timezone.utc).date()
+        return {"since": max(self.initialOffset()["since"], str(today - timedelta(days=1)))}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return _PageReader(self.connections, self.options | start).partitions()
+
+    def read(self, part: _Pages) -> Iterator[tuple]:
+        return _PageReader(self.connections, self.options).read(part)
+
+
 class PagedSource(DataSource):
     """Rows of the source: call records, or with ``rows=answers`` one row per page asked for.
 
     Options: ``since`` (yyyy-MM-dd), ``pause`` (seconds between a task's requests), ``page_size``,
-    ``task_pages`` (pages per task) and ``rows``. Reading records fails if a page below the count
+    ``task_pages`` (pages per task), ``rows``, and for streams ``today``. Reading records fails if a page below the count
     has no good answer or lacks records.
     """
 
@@ -222,6 +246,9 @@ class PagedSource(DataSource):
     def reader(self, schema: T.StructType) -> DataSourceReader:
         return _PageReader(self.connections, dict(self.options))
 
+    def streamReader(self, schema: T.StructType) -> DataSourceStreamReader:
+        return _LoadReader(self.connections, dict(self.options))
+
 
 def register_source(spark: SparkSession, connections: dict[int, Connection], name: str = SOURCE) -> None:
     """Make loads readable as ``spark.read.format(name)``; their keys become ``pull_id``.

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import PAGE_MAP_SCHEMA, PAGE_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
+from .tables import stable
 
 PAGE_SIZE = 2000
 
@@ -156,11 +157,12 @@ def paged_scan(pages: DataFrame, page_size: int = PAGE_SIZE, check_complete: boo
     A load (pull_id) covers offsets 0, page_size, ... below reported_count +
     page_size. Repeats within and across pages are kept. With ``check_complete``
     the job that reads the records fails when an offset below the reported count
-    has no readable response; the check is part of the same plan, not an action.
+    has no readable response. The chosen requests are stored first, a few numbers each, so that
+    the bodies are parsed once to judge them and once to decode the chosen ones.
 
     Columns: pull_id, result_offset and the record attributes.
     """
-    chosen = chosen_requests(pages, page_size)
+    chosen = stable(chosen_requests(pages, page_size))
     bodies = pages.select("page_id", "body").join(chosen.select("page_id", "pull_id", "result_offset"), "page_id")
     records = _records(bodies, ["pull_id", "result_offset"])
     if not check_complete:

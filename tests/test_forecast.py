@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from callcast.operators import forecast, forecast_models
 from callcast.operators.forecast import forecast_additive, forecast_horizon, forecast_interval, forecast_series
+from callcast.plans import folder
 from callcast.plans.forecast_sql import forecast_sql
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)  # a Monday
@@ -102,3 +105,20 @@ def test_backtest_scores_both_models_on_the_held_out_week(spark, gold):
     held_out = gold.where(F.col("called_at_hour") >= START + dt.timedelta(hours=HOURS - 168))
     d1_total = held_out.where("council_district = 'D1'").agg(F.sum("call_count")).first()[0]
     assert all(r.actual_total == d1_total for r in rows if r.council_district == "D1")
+
+
+def test_additive_forecast_isn_t_bent_by_a_year_without_calls():
+    """A service with 50 days of made-up calls, after a year in which only mistyped dates lie."""
+    t = np.arange(24 * 415, dtype=float)
+    y = np.where(t < 24 * 365, 0.0, 6.0 + 3.0 * np.sin(2 * np.pi * t / 24))
+    y[[5, 900, 4000]] = 1.0
+    ahead = t[-1] + 1 + np.arange(24 * 7)
+    assert forecast_models.level_changes(t, y) == [24.0 * 365]
+    assert forecast_models.level_changes(t[-24 * 50 :], y[-24 * 50 :]) == []
+    assert abs(forecast_models.fit_additive(t, y)(ahead).sum() / (6.0 * len(ahead)) - 1) < 0.02
+
+
+def test_additive_forecast_of_the_held_out_week(spark, data_root):
+    scores = forecast.forecast_accuracy(folder.stored_gold(spark, f"{data_root}/sf0.1")).where("model = 'additive'")
+    actual, predicted = scores.agg(F.sum("actual_total"), F.sum("forecast_total")).first()
+    assert abs(predicted / actual - 1) < 0.05

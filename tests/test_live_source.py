@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from callcast.schemas import RECORD_COLUMNS
 from callcast.sources import live, pages
 from callcast.sources.tables import read_table
+from callcast.streaming.source import stream_ingest_source
 
 
 @dataclass(frozen=True)
@@ -93,3 +94,19 @@ def test_http_connection_asks_for_count_and_pages(monkeypatch):
     assert source.count("2026-05-01") == 3 and source.page("2026-05-01", 2000, 0) == (200, '{"features": []}')
     assert source.page("2026-05-01", 2000, 5) is None
     assert asked == [f"https://calls.example/query?where=called_at>'2026-05-01'{end}" for end in ("&returnCountOnly=true", "&resultOffset=2000")]
+
+
+def test_daily_loads_as_a_stream_resume_and_store_no_id_twice(spark, scratch):
+    def run(hours, today, **broken):
+        options = {"page_size": 10, "pause": 0}
+        stream_ingest_source(spark, Calls(hours, **broken), f"{scratch}/bronze", f"{scratch}/state", first_date="1970-01-01", today=today, **options)
+        rows = spark.read.parquet(f"{scratch}/bronze").select("incident_id", "day").collect()
+        assert sorted(int(r.incident_id) for r in rows) == list(range(len(rows)))
+        return {day: sum(r.day == day for r in rows) for day in {r.day for r in rows}}
+
+    first = {"1970-01-04": 50}
+    assert run(50, "1970-01-03") == first
+    assert run(60, "1970-01-03") == first  # The day's load is done.
+    with pytest.raises(Exception, match="missing or short"):
+        run(80, "1970-01-04", lost=20)
+    assert run(80, "1970-01-04") == first | {"1970-01-05": 30}

@@ -15,6 +15,7 @@ from callcast.operators.ingest import dedupe_records, incremental_ingest, initia
 from callcast.plans import folder
 from callcast.schemas import BRONZE_SCHEMA
 from callcast.sources import pages as page_source
+from callcast.sources import stores
 from callcast.streaming import pages as page_stream
 
 from .test_pages_and_ingest import body, pages_frame, record, request
@@ -64,17 +65,17 @@ def test_page_stream_waits_for_a_late_last_page(spark, scratch):
 @pytest.mark.parametrize("written", [False, True])
 def test_page_stream_loses_nothing_when_it_stops_between_writes(spark, scratch, monkeypatch, written):
     _land(spark, f"{scratch}/landing", [request(1, 1, 0, 0, 1, 200, body([record("1")])), request(2, 1, 1, 2000, 1, 200, body([]))])
-    append = page_stream.append_rows
+    append = stores.append_rows
 
     def stop(rows, path):
         if written:
             append(rows, path)
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(page_stream, "append_rows", stop)
+    monkeypatch.setattr(stores, "append_rows", stop)
     with pytest.raises(Exception, match="stopped"):
         page_stream.stream_ingest_pages(spark, f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/state")
-    monkeypatch.setattr(page_stream, "append_rows", append)
+    monkeypatch.setattr(stores, "append_rows", append)
     page_stream.stream_ingest_pages(spark, f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/state")
     assert page_stream.appended_rows(spark, f"{scratch}/state").count() == 1
     assert spark.read.parquet(f"{scratch}/bronze").count() == 1

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callcast.operators import backfill, clean, gold_update, ingest, series
 from callcast.plans import folder
-from callcast.sources.catalog import append_to_table, create_schema, publish_table
+from callcast.sources.catalog import append_to_table, create_schema, publish_table, switch_table
 from callcast.sources.tables import read_table
 from callcast.streaming import refresh
 
@@ -114,3 +114,21 @@ def test_jobs_count_stored_calls_once(spark, data_root, job, monkeypatch):
     assert len(reads) == 1
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "call_code" not in plan and "called_at#" not in plan
+
+
+def test_readers_keep_the_old_table_when_a_new_version_fails(spark, scratch):
+    create_schema(spark, "versions", f"{scratch}/versions")
+    rows = spark.range(5)
+    assert switch_table(rows, "versions.numbers").count() == 5
+    with pytest.raises(Exception, match="stopped"):
+        switch_table(rows.select(F.when(F.col("id") == 4, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id")), "versions.numbers")
+    assert spark.table("versions.numbers").count() == 5
+    assert switch_table(spark.table("versions.numbers").where("id > 2"), "versions.numbers").count() == 2
+
+
+def test_filled_hours_take_one_shuffle_of_the_counts(spark, data_root):
+    bronze, _, _ = _tables(spark, data_root)
+    counts = series.hourly_counts(clean.clean_calls(bronze)).checkpoint()
+    keys = series.distinct_keys(counts).checkpoint()
+    plan = series.gap_fill(keys, counts)._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and plan.count("Window [") == 1
