@@ -184,6 +184,8 @@ def link_documents(docs: DataFrame, *, size: int = 3, threshold: float = 0.9, ke
     other = F.explode(F.when(F.col("tiles") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.array_except(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1), F.array("own"))))
     placed = blocks.join(number, "b").withColumn("own", own).withColumn("other", other)
     placed = placed.select(F.col("a").alias("id"), F.col("b").alias("block"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    # Stored, so that Spark knows how small it is and needn't shuffle all texts to join them.
+    placed = stored(placed, "ngram-blocks")
     links = docs.join(placed, "id").groupBy("block", "low", "high").applyInArrow(_links(size, threshold), "a long, b long")
     return connected_components(pairs.where("same").select("a", "b").unionByName(links))
 
