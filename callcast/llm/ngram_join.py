@@ -178,18 +178,42 @@ def link_documents(docs: DataFrame, *, size: int = 3, threshold: float = 0.9, ke
     pairs = stored(candidate_pairs(docs, size=size, threshold=threshold), "ngram-pairs")
     blocks = connected_components(pairs.where("not same").select("a", "b"))
     blocks = blocks.unionByName(blocks.select(F.col("b").alias("a"), "b").distinct())
-    tiles = F.ceil(F.col("n") / TILE)
-    number = blocks.groupBy("b").agg(F.count("*").alias("n")).select("b", tiles.cast("long").alias("tiles"))
-    own = F.pmod(F.xxhash64("a"), F.col("tiles"))
-    other = F.explode(F.when(F.col("tiles") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.array_except(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1), F.array("own"))))
-    placed = blocks.join(number, "b").withColumn("own", own).withColumn("other", other)
-    placed = placed.select(F.col("a").alias("id"), F.col("b").alias("block"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    # Stored, so that Spark knows how small it is and needn't shuffle all texts to join them.
-    placed = stored(placed, "ngram-blocks")
-    links = docs.join(placed, "id").groupBy("block", "low", "high").applyInArrow(_links(size, threshold), "a long, b long")
+    number = blocks.groupBy("b").agg(F.ceil(F.count("*") / TILE).cast("long").alias("tiles"))
+    homes = blocks.join(number, "b").select(F.col("a").alias("id"), F.col("b").alias("block"), "tiles", F.pmod(F.xxhash64("a"), F.col("tiles")).alias("own"))
+    homes = stored(homes, "ngram-blocks")
+
+    def compare(placed: DataFrame) -> DataFrame:
+        links = docs.join(placed, "id").groupBy("block", "low", "high").applyInArrow(_links(size, threshold), "a long, b long")
+        return stored(links, "ngram-links")
+
+    links = compare(homes.select("id", "block", F.col("own").alias("low"), F.col("own").alias("high")))
+    large = homes.where("tiles > 1")
+    if not large.isEmpty():
+        firsts = large.join(links, large["id"] == links["a"], "left_anti")
+        few = firsts.groupBy("block").agg(F.count("*").alias("n")).where(F.col("n") <= TILE).select("block")
+        links = links.unionByName(compare(firsts.join(few, "block").select("id", "block", F.lit(-1).alias("low"), F.lit(-1).alias("high"))))
+        links = links.unionByName(compare(_still_apart(large, connected_components(links))))
     return connected_components(pairs.where("same").select("a", "b").unionByName(links))
 
 
+def _still_apart(large: DataFrame, found: DataFrame) -> DataFrame:
+    """Where the documents of large blocks must meet so that all pairs of different components do.
+
+    The largest component of a block stays in its tiles, and the others visit every tile. If
+    these are too many, all pairs of tiles meet.
+    """
+    roots = found.select(F.col("a").alias("id"), F.col("b").alias("root"))
+    rows = stored(large.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")), "ngram-roots")
+    sizes = rows.groupBy("block", "root").agg(F.count("*").alias("n"))
+    rest = sizes.groupBy("block").agg(F.max_by("root", "n").alias("main"), (F.sum("n") - F.max("n")).alias("rest")).where("rest > 0")
+    tiles = F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)
+    few = F.col("rest") <= TILE
+    visits = F.when(few & (F.col("root") == F.col("main")), F.array("own")).when(few, tiles).otherwise(F.array_except(tiles, F.array("own")))
+    placed = rows.join(rest, "block").withColumn("few", few).withColumn("other", F.explode(visits))
+    low, high = F.when(F.col("few"), F.col("other")).otherwise(F.least("own", "other")), F.when(F.col("few"), F.col("other")).otherwise(F.greatest("own", "other"))
+    return stored(placed.select("id", "block", low.alias("low"), high.alias("high")), "ngram-visits")
+
+
 def join_documents(docs: DataFrame, *, size: int = 3, threshold: float = 0.9, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Add n_ngrams (size of the set) and component_id to every document; see ``link_documents``.
 

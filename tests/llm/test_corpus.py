@@ -72,7 +72,10 @@ def test_line_dedup_in_several_passes(docs, monkeypatch):
     assert _by_id(line_dedup.drop_shared_lines(docs, min_docs=2, pass_bytes=14)) == whole
 
 
-def test_ngram_join(docs):
+@pytest.mark.parametrize("tile", [1, 3, 1024])
+def test_ngram_join(docs, monkeypatch, tile):
+    """Whatever part of a block meets at once."""
+    monkeypatch.setattr(ngram_join, "TILE", tile)
     got = _by_id(ngram_join.join_documents(docs, size=3, threshold=0.9))
     sets, root = {}, {i: i for i in range(len(TEXTS))}
     for i, text in enumerate(TEXTS):
