@@ -7,6 +7,8 @@ can differ in. A set with more filled parts than that has one that no difference
 has a part in common with every linked set. Sets with fewer filled parts are also looked up by
 their n-grams with the smallest hashes, of which two linked sets share at least one.
 Documents that share a part, directly or through others, make a block. Equal sets take part once.
+Passages that many texts share can chain a large block together. Its documents first compare
+sketches with those that have a part in common, which rules out nearly all pairs that aren't linked.
 """
 
 from __future__ import annotations
@@ -29,6 +31,12 @@ TILE = 1024
 COLUMNS, ROWS = 2048, 256
 """N-grams that are multiplied at once, and documents whose products are compared at once."""
 
+SKETCH = 2048
+"""Bits of a set's sketch: for each, whether an odd number of the set's n-grams falls on it."""
+
+MARKS = 1 << 18
+"""Rows, of 64 marks each, that the broadcast table of ``_possible`` can have at most."""
+
 _EDGES = [1]
 while _EDGES[-1] < 1 << 40:
     _EDGES.append(max(_EDGES[-1] + 1, _EDGES[-1] * 7 // 5))
@@ -92,7 +100,10 @@ def _parts(hashes: np.ndarray, first: np.ndarray, threshold: float) -> tuple[np.
 
 
 def candidate_pairs(docs: DataFrame, *, size: int = 3, threshold: float = 0.9) -> DataFrame:
-    """Pairs a, b of ids in ``docs`` (id, text): equal sets (same), or different ones with a part in common."""
+    """Pairs a, b of ids in ``docs`` (id, text): equal sets (same), or different ones with a part in common.
+
+    Each document is paired with the smallest id only; all with the same ``shared`` have a part in common.
+    """
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,11 +129,62 @@ def candidate_pairs(docs: DataFrame, *, size: int = 3, threshold: float = 0.9) -
         first_of_part = ids[np.flatnonzero(new_part)][np.cumsum(new_part) - 1]
         same = (part == whole) & (ids != first_of_set)
         near = (part != whole) & new_set & ~new_part
-        pairs = np.unique(np.concatenate([np.stack([ids[m], f[m], np.full(m.sum(), k)], 1) for m, f, k in ((same, first_of_set, 1), (near, first_of_part, 0))]), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(pairs[:, 2] > 0)], ["a", "b", "same"])
+        group = np.cumsum(new_part) - 1
+        sums = np.append(np.uint64(0), np.cumsum(np.where(new_set, mix(ids.view(np.uint64)), np.uint64(0)), dtype=np.uint64))
+        bounds = np.append(np.flatnonzero(new_part), len(part))
+        members = mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)[group]
+        columns = ((same, first_of_set, 1, np.zeros_like(members)), (near, first_of_part, 0, members))
+        pairs = np.unique(np.concatenate([np.stack([ids[m], f[m], np.full(m.sum(), k), g[m]], 1) for m, f, k, g in columns]), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(pairs[:, 2] > 0), pa.array(pairs[:, 3])], ["a", "b", "same", "shared"])
 
     signed = docs.mapInArrow(sign, "part long, whole long, id long")
-    return signed.repartition("part").mapInArrow(pair, "a long, b long, same boolean").distinct()
+    return signed.repartition("part").mapInArrow(pair, "a long, b long, same boolean, shared long").distinct()
+
+
+def _sketches(docs: DataFrame, size: int) -> DataFrame:
+    """Size and sketch of the n-gram set of every document."""
+
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, bounds in text_blocks(batch.column(1)):
+                hashes, first = ngram_sets(data, bounds, size)
+                bits, number = np.unique(owners(first) * SKETCH + (hashes % np.uint64(SKETCH)).astype(np.int64), return_counts=True)
+                bits = bits[number % 2 == 1]
+                out = np.zeros((end - row) * SKETCH // 8, np.uint8)
+                np.bitwise_or.at(out, bits >> 3, (128 >> (bits & 7)).astype(np.uint8))
+                rows = [r.tobytes() for r in out.reshape(-1, SKETCH // 8)]
+                yield pa.RecordBatch.from_arrays([batch.column(0)[row:end], pa.array(np.diff(first)), pa.array(rows, pa.binary())], ["id", "size", "sketch"])
+
+    return docs.mapInArrow(sketch, "id long, size long, sketch binary")
+
+
+def _close(threshold: float):
+    """Returns pairs from each document to the first that it reaches through sketches close enough for a link.
+
+    Each n-gram that only one of two sets has changes one bit, so sketches differ in no more bits than the sets in n-grams.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
+        ids, sizes = table.column("id").to_numpy(), table.column("size").to_numpy()
+        bits = np.unpackbits(np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1), axis=1).astype(np.float32)
+        ones = bits.sum(1)
+        differ = ones[:, None] + ones - 2 * (bits @ bits.T)
+        label = _least_reached(differ <= (1 - threshold) / (1 + threshold) * (sizes[:, None] + sizes) + 1e-6)
+        return pa.table({"a": ids, "b": ids[label]}).filter(pa.array(label != np.arange(len(ids))))
+
+    return compare
+
+
+def _least_reached(linked: np.ndarray) -> np.ndarray:
+    """Smallest row that each row of a symmetric matrix reaches."""
+    np.fill_diagonal(linked, True)
+    label = np.arange(len(linked))
+    while True:
+        least = np.concatenate([np.where(linked[rows], label, len(linked)).min(1) for rows in np.array_split(np.arange(len(linked)), -(-len(linked) // ROWS))])
+        if (least == label).all():
+            return label
+        label = least
 
 
 def _links(size: int, threshold: float):
@@ -148,22 +210,30 @@ def _links(size: int, threshold: float):
             block[doc[own], column[own] - start] = 1
             overlap += block @ block.T
         order = np.argsort(ids, kind="stable")
-        linked, label = np.empty((len(ids), len(ids)), bool), np.arange(len(ids))
-        for rows in np.array_split(label, -(-len(ids) // ROWS)):
+        linked = np.empty((len(ids), len(ids)), bool)
+        for rows in np.array_split(np.arange(len(ids)), -(-len(ids) // ROWS)):
             own = order[rows]
             linked[rows] = ((1 + threshold) * overlap[own].astype(float) >= threshold * (sizes[own, None] + sizes) - 1e-6)[:, order]
-        np.fill_diagonal(linked, True)
-        while True:
-            least = np.concatenate([np.where(linked[rows], label, len(ids)).min(1) for rows in np.array_split(np.arange(len(ids)), -(-len(ids) // ROWS))])
-            if (least == label).all():
-                break
-            label = least
+        label = _least_reached(linked)
         ids = ids[order]
         return pa.table({"a": ids, "b": ids[label]}).filter(pa.array(label != np.arange(len(ids))))
 
     return multiply
 
 
+def _possible(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose id may be in ``ids``, and few others, so that a join shuffles fewer texts.
+
+    Each id sets one of 64 * ``MARKS`` marks. The table of marks has a fixed greatest size,
+    however many ids there are; with very many of them, more of the other rows stay.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(64 * MARKS))
+    word, bit = F.shiftright(place, 6).alias("word"), F.pmod(place, F.lit(64)).cast("int")
+    marks = ids.select(word, F.expr("1L").alias("one"), bit.alias("bit")).groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("marks"))
+    marked = docs.withColumn("word", word).withColumn("bit", bit).join(F.broadcast(marks), "word")
+    return marked.where("getbit(marks, bit) = 1").select(docs.columns)
+
+
 def link_documents(docs: DataFrame, *, size: int = 3, threshold: float = 0.9, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Component (b, its smallest id) of every document (a) that is linked with a smaller id.
 
@@ -176,18 +246,22 @@ def link_documents(docs: DataFrame, *, size: int = 3, threshold: float = 0.9, ke
         raise ValueError(f"the threshold must lie between {LEAST_THRESHOLD:.3f} and 1")
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     pairs = stored(candidate_pairs(docs, size=size, threshold=threshold), "ngram-pairs")
-    blocks = connected_components(pairs.where("not same").select("a", "b"))
-    blocks = blocks.unionByName(blocks.select(F.col("b").alias("a"), "b").distinct())
-    number = blocks.groupBy("b").agg(F.ceil(F.count("*") / TILE).cast("long").alias("tiles"))
-    homes = blocks.join(number, "b").select(F.col("a").alias("id"), F.col("b").alias("block"), "tiles", F.pmod(F.xxhash64("a"), F.col("tiles")).alias("own"))
-    homes = stored(homes, "ngram-blocks")
+    homes = _tiles(_whole_groups(connected_components(pairs.where("not same").select("a", "b").distinct()), "b"))
 
     def compare(placed: DataFrame) -> DataFrame:
-        links = docs.join(placed, "id").groupBy("block", "low", "high").applyInArrow(_links(size, threshold), "a long, b long")
+        links = _possible(docs, placed).join(placed, "id").groupBy("block", "low", "high").applyInArrow(_links(size, threshold), "a long, b long")
         return stored(links, "ngram-links")
 
     links = compare(homes.select("id", "block", F.col("own").alias("low"), F.col("own").alias("high")))
     large = homes.where("tiles > 1")
+    if not large.isEmpty():
+        shared = _whole_groups(pairs.where("not same").select("a", "b", "shared"), "shared").join(large.select(F.col("id").alias("a")), "a", "left_semi")
+        meetings = _still_apart(_tiles(shared), connected_components(links))
+        sketches = stored(_sketches(_possible(docs, meetings), size), "ngram-sketches")
+        close = meetings.join(sketches, "id").groupBy("block", "low", "high").applyInArrow(_close(threshold), "a long, b long")
+        homes = _tiles(_whole_groups(connected_components(close), "b"))
+        links = links.unionByName(compare(homes.select("id", "block", F.col("own").alias("low"), F.col("own").alias("high"))))
+        large = homes.where("tiles > 1")
     if not large.isEmpty():
         firsts = large.join(links, large["id"] == links["a"], "left_anti")
         few = firsts.groupBy("block").agg(F.count("*").alias("n")).where(F.col("n") <= TILE).select("block")
@@ -196,6 +270,18 @@ def link_documents(docs: DataFrame, *, size: int = 3, threshold: float = 0.9, ke
     return connected_components(pairs.where("same").select("a", "b").unionByName(links))
 
 
+def _whole_groups(pairs: DataFrame, group: str) -> DataFrame:
+    """Group of every document in pairs (a, b), with the first of each group (b) as a member too."""
+    return pairs.select("a", F.col(group).alias("block")).unionByName(pairs.select(F.col("b").alias("a"), F.col(group).alias("block"))).distinct()
+
+
+def _tiles(groups: DataFrame) -> DataFrame:
+    """Deal the documents (a) of each block to tiles of about ``TILE``."""
+    number = groups.groupBy("block").agg(F.ceil(F.count("*") / TILE).cast("long").alias("tiles"))
+    homes = groups.join(number, "block").select(F.col("a").alias("id"), "block", "tiles", F.pmod(F.xxhash64("a"), F.col("tiles")).alias("own"))
+    return stored(homes, "ngram-blocks")
+
+
 def _still_apart(large: DataFrame, found: DataFrame) -> DataFrame:
     """Where the documents of large blocks must meet so that all pairs of different components do.
 

@@ -104,6 +104,17 @@ def test_ngram_join_finds_every_link_at_the_threshold(size, threshold):
         assert len(np.unique(pairs[1:][both, 1])) == number
 
 
+def test_ngram_join_of_texts_that_share_a_passage(spark, monkeypatch):
+    """A passage chains different texts to one block; only those with a near copy are linked."""
+    monkeypatch.setattr(ngram_join, "TILE", 16)
+    passage = " ".join(f"shared{k}" for k in range(40))
+    texts = [passage + "".join(f" own{i}x{k}" for k in range(60)) for i in range(100)]
+    texts += [text + " more" for text in texts[::10]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    linked = ngram_join.link_documents(docs, size=5, threshold=0.8)
+    assert sorted((r["a"], r["b"]) for r in linked.collect()) == [(100 + i, 10 * i) for i in range(10)]
+
+
 def test_ngram_join_with_a_low_threshold_or_columns_of_its_own(spark):
     rows = spark.createDataFrame([(1, "a b c d", "x", "y"), (2, "A b c d", "x", "y")], "doc_id long, text string, a string, b string")
     got = ngram_join.join_documents(rows).orderBy("doc_id").collect()
