@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from callcast.llm.components import connected_components
 from callcast.llm.storage import stored
 from callcast.llm.textbytes import LOWER, SPACE, extended, look, mix, owners, prefix_sums, span_hashes, text_blocks, with_fields, word_spans
+from callcast.llm.tokens import free_worker_memory
 
 TILE = 1024
 """Documents of a block that are multiplied with as many others at once."""
@@ -106,6 +107,7 @@ def candidate_pairs(docs: DataFrame, *, size: int = 3, threshold: float = 0.9) -
     """
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for row, end, data, bounds in text_blocks(batch.column(1)):
@@ -119,6 +121,7 @@ def candidate_pairs(docs: DataFrame, *, size: int = 3, threshold: float = 0.9) -
                 yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns], ["part", "whole", "id"])
 
     def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()
         table = pa.Table.from_batches(list(batches), pa.schema([(c, pa.int64()) for c in ("part", "whole", "id")]))
         part, whole, ids = (c.to_numpy() for c in table.columns)
         order = np.lexsort((ids, whole, part))
@@ -145,6 +148,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     """Size and sketch of the n-gram set of every document."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()
         for batch in batches:
             for row, end, data, bounds in text_blocks(batch.column(1)):
                 hashes, first = ngram_sets(data, bounds, size)
@@ -165,17 +169,27 @@ def _close(threshold: float):
     """
 
     def compare(table: pa.Table) -> pa.Table:
+        if len(table) > ROWS:
+            free_worker_memory()
         table = table.sort_by("id")
         ids, sizes = table.column("id").to_numpy(), table.column("size").to_numpy()
         bits = np.unpackbits(np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1), axis=1).astype(np.float32)
         ones = bits.sum(1)
-        differ = ones[:, None] + ones - 2 * (bits @ bits.T)
-        label = _least_reached(differ <= (1 - threshold) / (1 + threshold) * (sizes[:, None] + sizes) + 1e-6)
+        near = np.empty((len(ids), len(ids)), bool)
+        for rows in _row_slices(len(ids)):
+            differ = ones[rows, None] + ones - 2 * (bits[rows] @ bits.T)
+            near[rows] = differ <= (1 - threshold) / (1 + threshold) * (sizes[rows, None] + sizes) + 1e-6
+        label = _least_reached(near)
         return pa.table({"a": ids, "b": ids[label]}).filter(pa.array(label != np.arange(len(ids))))
 
     return compare
 
 
+def _row_slices(number: int) -> list[slice]:
+    """Runs of ``ROWS`` rows, so that products and comparisons need little memory at once."""
+    return [slice(start, start + ROWS) for start in range(0, number, ROWS)]
+
+
 def _least_reached(linked: np.ndarray) -> np.ndarray:
     """Smallest row that each row of a symmetric matrix reaches."""
     np.fill_diagonal(linked, True)
@@ -191,6 +205,8 @@ def _links(size: int, threshold: float):
     """Multiplies the sets of some documents and returns links from each to the first that it reaches."""
 
     def multiply(table: pa.Table) -> pa.Table:
+        if len(table) > ROWS:
+            free_worker_memory()
         ids, sets = table.column("id").to_numpy(), []
         for column in table.column("text").chunks:
             for _, _, data, bounds in text_blocks(column):
@@ -208,7 +224,8 @@ def _links(size: int, threshold: float):
             own = slice(*np.searchsorted(column, [start, start + COLUMNS]))
             block = np.zeros((len(sets), COLUMNS if shared.sum() > COLUMNS else int(shared.sum())), np.float32)
             block[doc[own], column[own] - start] = 1
-            overlap += block @ block.T
+            for rows in _row_slices(len(sets)):
+                overlap[rows] += block[rows] @ block.T
         order = np.argsort(ids, kind="stable")
         linked = np.empty((len(ids), len(ids)), bool)
         for rows in np.array_split(np.arange(len(ids)), -(-len(ids) // ROWS)):
