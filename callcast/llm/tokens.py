@@ -10,7 +10,6 @@ are encoded whole. The ids are the same as from encoding every text in one go.
 
 from __future__ import annotations
 
-import ctypes
 import os
 import re
 from array import array
@@ -148,16 +147,3 @@ class Encoder:
 def encoder(path: str, plain_specials: bool = False) -> Encoder:
     """The worker's encoder for a file. Its tasks share it, with the pieces that it remembers."""
     return Encoder(path, plain_specials=plain_specials)
-
-
-def free_worker_memory() -> None:
-    """Drop the worker's encoders and return what it has freed to the machine.
-
-    Workers outlive their tasks. Steps that need much memory call this, or they would share it
-    with what earlier steps left behind.
-    """
-    encoder.cache_clear()
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
-    if trim:
-        trim(0)
