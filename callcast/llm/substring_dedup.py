@@ -70,6 +70,34 @@ def _settle(name: np.ndarray, whole: np.ndarray, doc: np.ndarray) -> tuple[np.nd
     return out[0], out[1]
 
 
+def share(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors that documents share, from rows in order of name, whole and id.
+
+    Of the last name it holds only what later rows need: rows that may still turn out to be
+    shared, which are all of one text or one document, or a few that show how the name's rows differ.
+    """
+    held, returned = [np.zeros(0, np.int64)] * 4, False
+    for batch in batches:
+        *columns, settled = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        known = len(held[0])
+        name, whole, doc, at = rows = [np.append(h, c[~settled]) for h, c in zip(held, columns, strict=True)]
+        covered, mixed = _settle(name, whole, doc)
+        keep = covered | mixed
+        if returned:
+            keep[:known] = False
+        out = [np.append(c[settled], r[keep]) for c, r in zip(columns, rows, strict=True)]
+        state = np.append(settled[settled], covered[keep])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (out[2], out[3], out[0], state)], ["id", "at", "name", "settled"])
+        if len(name):
+            own = np.flatnonzero(name == name[-1])
+            returned = bool(mixed[own].any())
+            if returned:
+                own = np.unique(own[[0, np.searchsorted(whole[own], whole[own[-1]]), doc[own].argmin(), doc[own].argmax()]])
+            else:
+                own = own[~covered[own]]
+            held = [r[own] for r in rows]
+
+
 def shared_anchors(docs: DataFrame, length: int) -> DataFrame:
     """Anchors of ``docs`` (id, text) whose text other documents share: id, at, name, and whether it is settled."""
 
@@ -85,28 +113,52 @@ def shared_anchors(docs: DataFrame, length: int) -> DataFrame:
                 columns = [name.view(np.int64), whole.view(np.int64), doc, at, settled]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["name", "whole", "id", "at", "settled"])
 
-    def share(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _together(batches, [("name", pa.int64()), ("whole", pa.int64()), ("id", pa.int64()), ("at", pa.int64()), ("settled", pa.bool_())]):
-            name, whole, doc, at, settled = (np.array(c) for c in rows.columns)
-            open_ = np.flatnonzero(~settled)
-            covered, mixed = _settle(name[open_], whole[open_], doc[open_])
-            settled[open_[covered]] = True
-            keep = settled.copy()
-            keep[open_[mixed]] = True
-            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (doc, at, name, settled)], ["id", "at", "name", "settled"])
-
     ranked = docs.mapInArrow(rank, "name long, whole long, id long, at long, settled boolean")
-    return ranked.repartition("name").mapInArrow(share, "id long, at long, name long, settled boolean")
-
+    return ranked.repartition("name").sortWithinPartitions("name", "whole", "id").mapInArrow(share, "id long, at long, name long, settled boolean")
 
-def _together(batches: Iterable[pa.RecordBatch], columns: list) -> Iterator[pa.Table]:
-    """A partition's rows as one writable table; its size is what the session's partition size allows."""
-    table = pa.Table.from_batches(list(batches), pa.schema(columns))
-    if len(table):
-        yield table
 
+def compare(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Windows that an earlier document has too, from parts in order of name and id.
 
-def _compare(texts: DataFrame, marks: DataFrame, length: int) -> DataFrame:
+    Equal windows have the same name, so only the last name's windows are held, as hashes.
+    """
+    last, seen, least = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for batch in batches:
+        if not len(batch):
+            continue
+        name, ids, place, parts = batch.columns
+        name = name.to_numpy()
+        bounds = np.frombuffer(parts.buffers()[1], np.int32)[parts.offset : parts.offset + len(parts) + 1].astype(np.int64)
+        data = np.frombuffer(parts.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
+        bounds -= bounds[0]
+        number = np.diff(bounds) - length + 1
+        row = np.repeat(np.arange(len(parts)), number)
+        step = np.arange(len(row)) - (np.cumsum(number) - number)[row]
+        start = bounds[row] + step
+        doc = ids.to_numpy()[row]
+        hashes = span_hashes(prefix_sums(data), start, start + length) + name.view(np.uint64)[row]
+        order = np.lexsort((doc, hashes))
+        new = np.append(True, hashes[order][1:] != hashes[order][:-1])
+        first = order[new]
+        own, earliest = hashes[first], doc[first]
+        if name[0] == last:
+            near = np.minimum(np.searchsorted(seen, own), len(seen) - 1)
+            known = seen[near] == own
+            earliest = np.where(known, np.minimum(earliest, least[near]), earliest)
+        else:
+            known = np.zeros(len(own), bool)
+        found = order[doc[order] > earliest[np.cumsum(new) - 1]]
+        yield pa.RecordBatch.from_arrays([pa.array(doc[found]), pa.array((place.to_numpy()[row] + step)[found] * length)], ["id", "at"])
+        added = (name[row[first]] == name[-1]) & ~known
+        if name[-1] == last:
+            seen, least = np.append(seen, own[added]), np.append(least, earliest[added])
+            order = np.argsort(seen, kind="stable")
+            seen, least = seen[order], least[order]
+        else:
+            last, seen, least = name[-1], own[added], earliest[added]
+
+
+def _repeated_windows(texts: DataFrame, marks: DataFrame, length: int) -> DataFrame:
     """Windows (id, at) of unsettled anchors that an earlier document has too."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,25 +170,9 @@ def _compare(texts: DataFrame, marks: DataFrame, length: int) -> DataFrame:
                 parts = [raw[a : a + w + length].tobytes() for a, w in zip(place.tolist(), (at.to_numpy() % length).tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([name, pa.array(np.full(len(at), ids[i])), pa.array(place), pa.array(parts, pa.binary())], ["name", "id", "place", "part"])
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _together(batches, [("name", pa.int64()), ("id", pa.int64()), ("place", pa.int64()), ("part", pa.binary())]):
-            parts = rows.column("part").combine_chunks()
-            bounds = np.frombuffer(parts.buffers()[1], np.int32)[parts.offset : parts.offset + len(parts) + 1].astype(np.int64)
-            data = np.frombuffer(parts.buffers()[2], np.uint8)
-            number = np.diff(bounds) - length + 1
-            row = np.repeat(np.arange(len(parts)), number)
-            step = np.arange(len(row)) - (np.cumsum(number) - number)[row]
-            start = bounds[row] + step
-            doc = rows.column("id").to_numpy()[row]
-            hashes = span_hashes(prefix_sums(data), start, start + length)
-            order = np.lexsort((doc, hashes))
-            new = np.append(True, hashes[order][1:] != hashes[order][:-1])
-            found = order[doc[order] > doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]]
-            yield pa.RecordBatch.from_arrays([pa.array(doc[found]), pa.array((rows.column("place").to_numpy()[row] + step)[found] * length)], ["id", "at"])
-
     asked = marks.where("not settled").groupBy("id").agg(F.collect_list(F.struct("at", "name")).alias("asked"))
     parts = texts.join(asked, "id").mapInArrow(cut, "name long, id long, place long, part binary")
-    return parts.repartition("name").mapInArrow(compare, "id long, at long")
+    return parts.repartition("name").sortWithinPartitions("name", "id").mapInArrow(lambda batches: compare(batches, length), "id long, at long")
 
 
 def remove_repeats(docs: DataFrame, *, length: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -169,7 +205,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, key: str = "doc_id", te
     rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     marks = stored(shared_anchors(rows.where("id is not null"), length), "shared-anchors")
     texts = rows.repartition("id")
-    covers = marks.where("settled").select("id", "at").unionByName(_compare(texts, marks, length))
+    covers = marks.where("settled").select("id", "at").unionByName(_repeated_windows(texts, marks, length))
     covers = covers.groupBy("id").agg(F.collect_list("at").alias("covers"))
     joined = texts.join(covers, "id", "left").select("id", "text", F.coalesce("covers", F.array().cast("array<long>")).alias("covers"))
     fields = [T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")] + [T.StructField("kept", T.BinaryType())]

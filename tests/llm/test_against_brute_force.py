@@ -1,12 +1,16 @@
-"""Benchmark windows and repetition figures of random, made-up texts against plain Python."""
+"""Benchmark windows, repetition figures and repeated passages of random, made-up texts against plain Python."""
 
 from __future__ import annotations
 
 import collections
 import random
 import re
+import tracemalloc
 
-from callcast.llm import decontamination, repetition
+import numpy as np
+import pyarrow as pa
+
+from callcast.llm import decontamination, repetition, substring_dedup
 
 
 def _lower(text: str) -> str:
@@ -71,3 +75,57 @@ def test_repetition_figures_of_random_texts(spark):
         }
         assert {name: got[i][name] for name in want} == want, text
         assert not (got[i]["kept"] and want["base_failed"])
+
+
+def test_repeated_passages_in_small_batches(spark):
+    pick = random.Random(9)
+    some = ["the same sixteen bytes", "a longer passage that many of the made-up texts have in common, ", "漢字", "x", " ", "zz"]
+    texts = ["".join(pick.choice(some) for _ in range(pick.randrange(60))) for _ in range(80)]
+    rows = spark.createDataFrame([*enumerate(texts), (60, texts[60])], "doc_id long, text string").repartition(3)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        got = sorted((r["doc_id"], bytes(r["kept"])) for r in substring_dedup.remove_repeats(rows).collect())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    raws = [(r["doc_id"], r["text"].encode()) for r in rows.collect()]
+    first = {}
+    for doc, raw in raws:
+        for k in range(len(raw) - 49):
+            first[raw[k : k + 50]] = min(doc, first.get(raw[k : k + 50], doc))
+    want = []
+    for doc, raw in raws:
+        gone = {k + j for k in range(len(raw) - 49) if first[raw[k : k + 50]] < doc for j in range(50)}
+        want.append((doc, bytes(b for k, b in enumerate(raw) if k not in gone)))
+    assert got == sorted(want)
+
+
+def _peak(rows) -> int:
+    """Most bytes held while ``rows`` is read to its end."""
+    tracemalloc.start()
+    for _ in rows:
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak
+
+
+def test_memory_for_repeated_passages_does_not_grow_with_the_partition():
+    n, part = 5_000, bytes(range(70))
+
+    def anchors(number, common):
+        for k in range(number):
+            at = np.arange(k * n, k * n + n)
+            columns = [np.zeros(n, np.int64) if common else at // 3, at // 2, at, at, np.zeros(n, bool)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["name", "whole", "id", "at", "settled"])
+
+    def parts(number):
+        for k in range(number):
+            at = np.arange(k * n, k * n + n)
+            yield pa.RecordBatch.from_arrays([pa.array(at // 3), pa.array(at), pa.array(at), pa.array([part] * n, pa.binary())], ["name", "id", "place", "part"])
+
+    for common in (False, True):
+        _peak(substring_dedup.share(anchors(2, common)))
+        assert _peak(substring_dedup.share(anchors(60, common))) < 1.5 * _peak(substring_dedup.share(anchors(3, common)))
+    _peak(substring_dedup.compare(parts(2), 50))
+    assert _peak(substring_dedup.compare(parts(40), 50)) < 1.5 * _peak(substring_dedup.compare(parts(3), 50))
