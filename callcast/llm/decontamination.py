@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -203,16 +203,12 @@ def _earlier(rows: pa.RecordBatch, starts: np.ndarray, doc: np.ndarray) -> np.nd
 
 def remove_spans(docs: DataFrame, *, text: str = "text") -> DataFrame:
     """Cut the byte ranges in column ``spans`` out of the texts; documents without any stay as they are."""
+    spans = F.col("spans").cast("array<int>")
 
-    def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.schema.get_field_index(text)
-            spans = batch.column(batch.schema.get_field_index("spans")).to_pylist()
-            texts = batch.column(column).to_pylist()
-            for i, cuts in enumerate(spans):
-                if cuts and texts[i]:
-                    raw, edges = texts[i].encode(), [0, *cuts, None]
-                    texts[i] = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()
-            yield batch.set_column(column, text, pa.array(texts, pa.string()))
-
-    return docs.mapInArrow(remove, docs.schema)
+    def left(raw: Column) -> Column:
+        edges = F.concat(F.array(F.lit(0)), spans, F.array(F.octet_length(raw)))
+        pairs = F.sequence(F.lit(0), F.size(edges) - 2, F.lit(2))
+        return F.array_join(F.transform(pairs, lambda i: raw.substr(edges[i] + 1, edges[i + 1] - edges[i]).cast("string")), "")
+
+    cut = F.transform(F.array(F.col(text).cast("binary")), left)[0]
+    return docs.withColumn(text, F.when(F.size("spans") > 0, cut).otherwise(F.col(text)))

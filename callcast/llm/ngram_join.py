@@ -31,6 +31,12 @@ TILE = 1024
 COLUMNS, ROWS = 2048, 256
 """N-grams that are multiplied at once, and documents whose products are compared at once."""
 
+GRAMS = 1 << 19
+"""N-grams of a tile that are looked up in each other at once."""
+
+PAIRED = 100_000
+"""Rows of signatures that are paired at once, unless a single part has more."""
+
 SKETCH = 2048
 """Bits of a set's sketch: for each, whether an odd number of the set's n-grams falls on it."""
 
@@ -99,6 +105,39 @@ def _parts(hashes: np.ndarray, first: np.ndarray, threshold: float) -> tuple[np.
     return np.concatenate([*out, mix(~hashes[least])]), np.concatenate([*sets, doc]), whole
 
 
+def _whole_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Columns of rows in order of the first, in runs of about ``PAIRED`` that don't cut a value of it."""
+    held, rows = [], 0
+    for batch in batches:
+        part = batch.column(0).to_numpy()
+        cut = int(np.searchsorted(part, part[-1])) if len(part) else 0
+        if cut and rows + cut >= PAIRED:
+            yield [c.to_numpy() for c in pa.Table.from_batches([*held, batch.slice(0, cut)]).columns]
+            held, rows, batch = [], 0, batch.slice(cut)
+        held.append(batch)
+        rows += len(batch)
+    if rows:
+        yield [c.to_numpy() for c in pa.Table.from_batches(held).columns]
+
+
+def pair_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs from signatures (part, whole, id) in that order; holds little more than the rows of one part."""
+    for part, whole, ids in _whole_parts(batches):
+        new_part = np.append(True, part[1:] != part[:-1])[: len(part)]
+        new_set = new_part | np.append(True, whole[1:] != whole[:-1])[: len(part)]
+        first_of_set = ids[np.flatnonzero(new_set)][np.cumsum(new_set) - 1]
+        first_of_part = ids[np.flatnonzero(new_part)][np.cumsum(new_part) - 1]
+        same = (part == whole) & (ids != first_of_set)
+        near = (part != whole) & new_set & ~new_part
+        group = np.cumsum(new_part) - 1
+        sums = np.append(np.uint64(0), np.cumsum(np.where(new_set, mix(ids.view(np.uint64)), np.uint64(0)), dtype=np.uint64))
+        bounds = np.append(np.flatnonzero(new_part), len(part))
+        members = mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)[group]
+        columns = ((same, first_of_set, 1, np.zeros_like(members)), (near, first_of_part, 0, members))
+        pairs = np.unique(np.concatenate([np.stack([ids[m], f[m], np.full(m.sum(), k), g[m]], 1) for m, f, k, g in columns]), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(pairs[:, 2] > 0), pa.array(pairs[:, 3])], ["a", "b", "same", "shared"])
+
+
 def candidate_pairs(docs: DataFrame, *, size: int = 3, threshold: float = 0.9) -> DataFrame:
     """Pairs a, b of ids in ``docs`` (id, text): equal sets (same), or different ones with a part in common.
 
@@ -118,27 +157,8 @@ def candidate_pairs(docs: DataFrame, *, size: int = 3, threshold: float = 0.9) -
                 columns = [np.concatenate(x) for x in ((parts[once], whole[filled]), (whole[sets[once]], whole[filled]), (own[sets[once]], own[filled]))]
                 yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns], ["part", "whole", "id"])
 
-    def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), pa.schema([(c, pa.int64()) for c in ("part", "whole", "id")]))
-        part, whole, ids = (c.to_numpy() for c in table.columns)
-        order = np.lexsort((ids, whole, part))
-        part, whole, ids = part[order], whole[order], ids[order]
-        new_part = np.append(True, part[1:] != part[:-1])[: len(part)]
-        new_set = new_part | np.append(True, whole[1:] != whole[:-1])[: len(part)]
-        first_of_set = ids[np.flatnonzero(new_set)][np.cumsum(new_set) - 1]
-        first_of_part = ids[np.flatnonzero(new_part)][np.cumsum(new_part) - 1]
-        same = (part == whole) & (ids != first_of_set)
-        near = (part != whole) & new_set & ~new_part
-        group = np.cumsum(new_part) - 1
-        sums = np.append(np.uint64(0), np.cumsum(np.where(new_set, mix(ids.view(np.uint64)), np.uint64(0)), dtype=np.uint64))
-        bounds = np.append(np.flatnonzero(new_part), len(part))
-        members = mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)[group]
-        columns = ((same, first_of_set, 1, np.zeros_like(members)), (near, first_of_part, 0, members))
-        pairs = np.unique(np.concatenate([np.stack([ids[m], f[m], np.full(m.sum(), k), g[m]], 1) for m, f, k, g in columns]), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(pairs[:, 2] > 0), pa.array(pairs[:, 3])], ["a", "b", "same", "shared"])
-
     signed = docs.mapInArrow(sign, "part long, whole long, id long")
-    return signed.repartition("part").mapInArrow(pair, "a long, b long, same boolean, shared long").distinct()
+    return signed.repartition("part").sortWithinPartitions("part", "whole", "id").mapInArrow(pair_up, "a long, b long, same boolean, shared long").distinct()
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
@@ -169,8 +189,11 @@ def _close(threshold: float):
         ids, sizes = table.column("id").to_numpy(), table.column("size").to_numpy()
         bits = np.unpackbits(np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1), axis=1).astype(np.float32)
         ones = bits.sum(1)
-        differ = ones[:, None] + ones - 2 * (bits @ bits.T)
-        label = _least_reached(differ <= (1 - threshold) / (1 + threshold) * (sizes[:, None] + sizes) + 1e-6)
+        near = np.empty((len(ids), len(ids)), bool)
+        for rows in np.array_split(np.arange(len(ids)), -(-len(ids) // ROWS)):
+            differ = ones[rows, None] + ones - 2 * (bits[rows] @ bits.T)
+            near[rows] = differ <= (1 - threshold) / (1 + threshold) * (sizes[rows, None] + sizes) + 1e-6
+        label = _least_reached(near)
         return pa.table({"a": ids, "b": ids[label]}).filter(pa.array(label != np.arange(len(ids))))
 
     return compare
@@ -196,19 +219,22 @@ def _links(size: int, threshold: float):
             for _, _, data, bounds in text_blocks(column):
                 hashes, first = ngram_sets(data, bounds, size)
                 sets += [hashes[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
-        sizes, doc = np.array([len(s) for s in sets]), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        _, gram, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        shared = seen > 1
-        column = (np.cumsum(shared) - 1)[gram]
-        doc, column = doc[shared[gram]], column[shared[gram]]
-        order = np.argsort(column, kind="stable")
-        doc, column = doc[order], column[order]
-        overlap = np.zeros((len(sets), len(sets)), np.float32)
-        for start in range(0, int(shared.sum()), COLUMNS):
-            own = slice(*np.searchsorted(column, [start, start + COLUMNS]))
-            block = np.zeros((len(sets), COLUMNS if shared.sum() > COLUMNS else int(shared.sum())), np.float32)
-            block[doc[own], column[own] - start] = 1
-            overlap += block @ block.T
+        sizes = np.array([len(s) for s in sets])
+        every, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+        del sets
+        overlap = np.zeros((len(sizes), len(sizes)), np.float32)
+        slices = max(1, -(-len(every) // GRAMS))
+        for own in (np.flatnonzero(every % np.uint64(slices) == k) for k in range(slices)):
+            _, gram, seen = np.unique(every[own], return_inverse=True, return_counts=True)
+            shared = seen > 1
+            column, doc = (np.cumsum(shared) - 1)[gram][shared[gram]], owner[own][shared[gram]]
+            order = np.argsort(column, kind="stable")
+            doc, column = doc[order], column[order]
+            for start in range(0, int(shared.sum()), COLUMNS):
+                part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+                block = np.zeros((len(sizes), min(COLUMNS, int(shared.sum()))), np.float32)
+                block[doc[part], column[part] - start] = 1
+                overlap += block @ block.T
         order = np.argsort(ids, kind="stable")
         linked = np.empty((len(ids), len(ids)), bool)
         for rows in np.array_split(np.arange(len(ids)), -(-len(ids) // ROWS)):

@@ -123,9 +123,8 @@ def assign_slots(pieces: DataFrame, *, capacity: int = 2048) -> DataFrame:
     counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
     earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     by_task = by_task.select("length", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    slots = pieces.sparkSession.createDataFrame(
-        plan_slots(counts, capacity), "length long, _first long, _number long, _sequence long, _offset long"
-    )
+    runs = np.array(plan_slots(counts, capacity), np.int64).reshape(-1, 5)
+    slots = pieces.sparkSession.createDataFrame(pa.table(list(runs.T.copy()), ["length", "_first", "_number", "_sequence", "_offset"]))
     ranked = pieces.join(by_task, ["length", "_part"]).withColumn("_rank", F.col("_rank") + F.col("_before"))
     within = (ranked["_rank"] >= slots["_first"]) & (ranked["_rank"] < slots["_first"] + slots["_number"])
     return (

@@ -9,8 +9,9 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from callcast.llm import decontamination, repetition, substring_dedup
+from callcast.llm import decontamination, ngram_join, repetition, substring_dedup
 
 
 def _lower(text: str) -> str:
@@ -129,3 +130,15 @@ def test_memory_for_repeated_passages_does_not_grow_with_the_partition():
         assert _peak(substring_dedup.share(anchors(60, common))) < 1.5 * _peak(substring_dedup.share(anchors(3, common)))
     _peak(substring_dedup.compare(parts(2), 50))
     assert _peak(substring_dedup.compare(parts(40), 50)) < 1.5 * _peak(substring_dedup.compare(parts(3), 50))
+
+
+def test_memory_for_candidate_pairs_does_not_grow_with_the_partition():
+    def signed(number):
+        for k in range(number):
+            at = np.arange(k * 50_000, k * 50_000 + 50_000)
+            yield pa.RecordBatch.from_arrays([pa.array(at // 4), pa.array(at // 2), pa.array(at)], ["part", "whole", "id"])
+
+    _peak(ngram_join.pair_up(signed(2)))
+    assert _peak(ngram_join.pair_up(signed(20))) < 1.5 * _peak(ngram_join.pair_up(signed(4)))
+    pairs = pa.Table.from_batches(ngram_join.pair_up(signed(5)))
+    assert len(pairs.filter(pc.invert(pairs.column("same")))) == 250_000 // 4
