@@ -142,3 +142,10 @@ def test_memory_for_candidate_pairs_does_not_grow_with_the_partition():
     assert _peak(ngram_join.pair_up(signed(20))) < 1.5 * _peak(ngram_join.pair_up(signed(4)))
     pairs = pa.Table.from_batches(ngram_join.pair_up(signed(5)))
     assert len(pairs.filter(pc.invert(pairs.column("same")))) == 250_000 // 4
+
+
+def test_cutting_spans_of_bytes_out_of_texts(spark):
+    rows = [(1, "ab漢字cd é", [0, 1, 5, 8]), (2, "whole", []), (3, None, []), (4, "gone", [0, 4]), (5, "x y z", [2, 5])]
+    cut = decontamination.remove_spans(spark.createDataFrame(rows, "doc_id long, text string, spans array<long>"))
+    assert cut.columns == ["doc_id", "text", "spans"] and "InArrow" not in cut._jdf.queryExecution().toString()
+    assert {r["doc_id"]: r["text"] for r in cut.collect()} == {1: "b漢cd é", 2: "whole", 3: None, 4: "", 5: "x "}
