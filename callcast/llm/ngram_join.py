@@ -9,6 +9,7 @@ their n-grams with the smallest hashes, of which two linked sets share at least
 Documents that share a part, directly or through others, make a block. Equal sets take part once.
 Passages that many texts share can chain a large block together. Its documents first compare
 sketches with those that have a part in common, which rules out nearly all pairs that aren't linked.
+Sketches grow with the sets, as those of long texts would rule out nothing otherwise.
 """
 
 from __future__ import annotations
@@ -32,13 +33,13 @@ COLUMNS, ROWS = 2048, 256
 """N-grams that are multiplied at once, and documents whose products are compared at once."""
 
 GRAMS = 1 << 19
-"""N-grams of a tile that are looked up in each other at once."""
+"""N-grams of a tile, roughly, that are looked up in each other at once."""
 
 PAIRED = 100_000
 """Rows of signatures that are paired at once, unless a single part has more."""
 
 SKETCH = 2048
-"""Bits of a set's sketch: for each, whether an odd number of the set's n-grams falls on it."""
+"""Least bits of a set's sketch: for each, whether an odd number of the set's n-grams falls on it."""
 
 MARKS = 1 << 18
 """Rows, of 64 marks each, that the broadcast table of ``_possible`` can have at most."""
@@ -162,18 +163,24 @@ def candidate_pairs(docs: DataFrame, *, size: int = 3, threshold: float = 0.9) -
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """Size and sketch of the n-gram set of every document."""
+    """Size and sketch of the n-gram set of every document.
+
+    A sketch has the least power of two of bits, from ``SKETCH``, that isn't below the set's size.
+    """
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, bounds in text_blocks(batch.column(1)):
                 hashes, first = ngram_sets(data, bounds, size)
-                bits, number = np.unique(owners(first) * SKETCH + (hashes % np.uint64(SKETCH)).astype(np.int64), return_counts=True)
+                sizes = np.diff(first)
+                widths = np.maximum(SKETCH, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+                begins, doc = np.append(0, np.cumsum(widths)), owners(first)
+                bits, number = np.unique(begins[doc] + (hashes % widths[doc].astype(np.uint64)).astype(np.int64), return_counts=True)
                 bits = bits[number % 2 == 1]
-                out = np.zeros((end - row) * SKETCH // 8, np.uint8)
+                out = np.zeros(begins[-1] // 8, np.uint8)
                 np.bitwise_or.at(out, bits >> 3, (128 >> (bits & 7)).astype(np.uint8))
-                rows = [r.tobytes() for r in out.reshape(-1, SKETCH // 8)]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[row:end], pa.array(np.diff(first)), pa.array(rows, pa.binary())], ["id", "size", "sketch"])
+                rows = [out[a:b].tobytes() for a, b in zip(begins[:-1] // 8, begins[1:] // 8, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0)[row:end], pa.array(sizes), pa.array(rows, pa.binary())], ["id", "size", "sketch"])
 
     return docs.mapInArrow(sketch, "id long, size long, sketch binary")
 
@@ -182,17 +189,29 @@ def _close(threshold: float):
     """Returns pairs from each document to the first that it reaches through sketches close enough for a link.
 
     Each n-gram that only one of two sets has changes one bit, so sketches differ in no more bits than the sets in n-grams.
+    Folding a sketch in two gives the one of half as many bits. Sets whose sketches are further apart differ too much in size for a link.
     """
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
-        ids, sizes = table.column("id").to_numpy(), table.column("size").to_numpy()
-        bits = np.unpackbits(np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1), axis=1).astype(np.float32)
-        ones = bits.sum(1)
-        near = np.empty((len(ids), len(ids)), bool)
-        for rows in np.array_split(np.arange(len(ids)), -(-len(ids) // ROWS)):
-            differ = ones[rows, None] + ones - 2 * (bits[rows] @ bits.T)
-            near[rows] = differ <= (1 - threshold) / (1 + threshold) * (sizes[rows, None] + sizes) + 1e-6
+        ids, sizes, sketches = table.column("id").to_numpy(), table.column("size").to_numpy(), table.column("sketch").to_pylist()
+        widths = np.array([len(s) for s in sketches])
+        near = np.zeros((len(ids), len(ids)), bool)
+        for width in np.unique(widths):
+            own, twice = np.flatnonzero(widths == width), np.flatnonzero(widths == 2 * width)
+            same, halves = (np.frombuffer(b"".join(sketches[i] for i in rows), np.uint8).reshape(-1, width) for rows in (own, twice))
+            both = np.concatenate([same, halves[::2] ^ halves[1::2]])
+            ones, common = np.zeros(len(both), np.float32), np.zeros((len(own), len(both)), np.float32)
+            for start in range(0, width, SKETCH // 8):
+                bits = np.unpackbits(both[:, start : start + SKETCH // 8], axis=1).astype(np.float32)
+                ones += bits.sum(1)
+                common += bits[: len(own)] @ bits.T
+            other = np.append(own, twice)
+            for rows in np.array_split(np.arange(len(own)), -(-len(own) // ROWS)):
+                differ = ones[rows, None] + ones - 2 * common[rows]
+                found = differ <= (1 - threshold) / (1 + threshold) * (sizes[own[rows], None] + sizes[other]) + 1e-6
+                near[np.ix_(own[rows], other)] = found
+                near[np.ix_(other, own[rows])] = found.T
         label = _least_reached(near)
         return pa.table({"a": ids, "b": ids[label]}).filter(pa.array(label != np.arange(len(ids))))
 
@@ -214,20 +233,23 @@ def _links(size: int, threshold: float):
     """Multiplies the sets of some documents and returns links from each to the first that it reaches."""
 
     def multiply(table: pa.Table) -> pa.Table:
-        ids, sets = table.column("id").to_numpy(), []
+        ids, sizes = table.column("id").to_numpy(), np.zeros(0, np.int64)
+        slices = 1 + table.column("text").nbytes // (8 * GRAMS)
+        held = [([], []) for _ in range(slices)]
         for column in table.column("text").chunks:
             for _, _, data, bounds in text_blocks(column):
                 hashes, first = ngram_sets(data, bounds, size)
-                sets += [hashes[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
-        sizes = np.array([len(s) for s in sets])
-        every, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
-        del sets
+                doc, home = (len(sizes) + owners(first)).astype(np.int32), hashes % np.uint64(slices)
+                for k, (grams, docs) in enumerate(held):
+                    grams.append(hashes[home == k])
+                    docs.append(doc[home == k])
+                sizes = np.append(sizes, np.diff(first))
         overlap = np.zeros((len(sizes), len(sizes)), np.float32)
-        slices = max(1, -(-len(every) // GRAMS))
-        for own in (np.flatnonzero(every % np.uint64(slices) == k) for k in range(slices)):
-            _, gram, seen = np.unique(every[own], return_inverse=True, return_counts=True)
+        while held:
+            grams, owner = map(np.concatenate, held.pop())
+            _, gram, seen = np.unique(grams, return_inverse=True, return_counts=True)
             shared = seen > 1
-            column, doc = (np.cumsum(shared) - 1)[gram][shared[gram]], owner[own][shared[gram]]
+            column, doc = (np.cumsum(shared) - 1)[gram][shared[gram]], owner[shared[gram]]
             order = np.argsort(column, kind="stable")
             doc, column = doc[order], column[order]
             for start in range(0, int(shared.sum()), COLUMNS):

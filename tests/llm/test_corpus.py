@@ -115,6 +115,16 @@ def test_ngram_join_of_texts_that_share_a_passage(spark, monkeypatch):
     assert sorted((r["a"], r["b"]) for r in linked.collect()) == [(100 + i, 10 * i) for i in range(10)]
 
 
+def test_sketches_tell_long_texts_apart(spark):
+    """Of long texts with a passage in common only near copies are close, also where one's sketch is longer."""
+    passage = " ".join(f"shared{k}" for k in range(1000))
+    texts = [passage + "".join(f" own{i}x{k}" for k in range(n)) for i, n in enumerate([500, 1040, 3000, 7000, 7100, 7150, 12000, 15300])]
+    texts += [text + "".join(f" more{k}" for k in range(100)) for text in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    close = ngram_join._close(0.8)(ngram_join._sketches(docs, 5).toArrow())
+    assert sorted(zip(*(close.column(c).to_pylist() for c in "ab"), strict=True)) == [(8 + i, i) for i in range(8)]
+
+
 def test_ngram_join_with_a_low_threshold_or_columns_of_its_own(spark):
     rows = spark.createDataFrame([(1, "a b c d", "x", "y"), (2, "A b c d", "x", "y")], "doc_id long, text string, a string, b string")
     got = ngram_join.join_documents(rows).orderBy("doc_id").collect()
