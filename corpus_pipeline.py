@@ -7,6 +7,8 @@ but the last return the columns of ``documents``; the last returns packed pieces
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,26 @@ from callcast.llm import decontamination, line_dedup, ngram_join, packing, repet
 from callcast.llm.storage import stored
 from callcast.sources.tables import read_table
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+"""Bytes that Spark hands to Python at once. With its default of 64 MB, long texts take much more of an executor's memory."""
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """The stage in a session with ``BATCH_BYTES``, unless the session has a size of its own.
+
+    The setting stays, because the stage's result is only computed when it is read.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        if BATCH_SETTING not in spark.conf.getAll:
+            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        return stage(spark, docs, folder)
+
+    return run_stage
+
 
 def _boxed(docs: DataFrame) -> DataFrame:
     """Key, text and all other columns as one, so that none clashes with what an operator adds."""
@@ -29,6 +51,7 @@ def _unboxed(boxed: DataFrame, docs: DataFrame) -> DataFrame:
     return boxed.select([column.alias(name) for name, column in columns.items()])
 
 
+@_in_small_batches
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that are long enough and don't repeat themselves."""
     return _unboxed(repetition.measure_repetition(_boxed(docs)).where("kept"), docs)
@@ -39,6 +62,7 @@ def _near_copies(docs: DataFrame) -> DataFrame:
     return ngram_join.link_documents(docs, size=5, threshold=0.8)
 
 
+@_in_small_batches
 def shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that ten or more different documents share, and documents that have no others.
 
@@ -53,12 +77,14 @@ def shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return _unboxed(line_dedup.drop_shared_lines(_boxed(docs), min_docs=10, counted=different), docs).where("text <> ''")
 
 
+@_in_small_batches
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     copies = _near_copies(docs)
     return docs.join(copies, docs["doc_id"] == copies["a"], "left_anti")
 
 
+@_in_small_batches
 def benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of benchmark items out of the texts, and drop documents of which nothing is left."""
     found = decontamination.find_contamination(_boxed(docs), read_table(spark, folder, "benchmark"))
@@ -66,6 +92,7 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return _unboxed(left, docs)
 
 
+@_in_small_batches
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents in training sequences of 2,048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -65,3 +66,23 @@ def test_stages_on_an_empty_table(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, folder)
         assert docs.count() == 0
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
+def test_python_gets_long_texts_in_small_batches(spark, folder, stage):
+    def measure(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["bytes"])
+
+    spark.conf.unset(corpus_pipeline.BATCH_SETTING)
+    stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    texts = spark.range(0, 2000, 1, 1).selectExpr("id", "repeat('word ', 2000) AS text")
+    sizes = [r["bytes"] for r in texts.mapInArrow(measure, "bytes long").collect()]
+    assert sum(sizes) > 20_000_000 and max(sizes) < 2_200_000
+
+
+def test_stages_keep_a_batch_size_that_the_session_has(spark, folder):
+    spark.conf.set(corpus_pipeline.BATCH_SETTING, "1m")
+    corpus_pipeline.quality_rules(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING) == "1m"
+    spark.conf.unset(corpus_pipeline.BATCH_SETTING)
